@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.model import Marketplace
-from marketlake.operators import answers, cleaning, enrich
+from marketlake.operators import answers, approx, cleaning, enrich, quality
 from marketlake.functions.places import std_city, std_state, std_zip
+from marketlake.sources.tables import MARKET_TABLES
 
 
 def _m(spark: SparkSession, root: str) -> Marketplace:
@@ -228,3 +229,66 @@ def category_pairs_in_orders(spark: SparkSession, root: str) -> DataFrame:
 def score_by_delivery_lateness(spark: SparkSession, root: str) -> DataFrame:
     m = _m(spark, root)
     return answers.score_by_delivery_lateness(m.fact_reviews, m.fact_orders)
+
+
+# Data quality -------------------------------------------------------------
+# Keys whose repetition the duplicate report lists, per raw table.
+DUPLICATE_KEYS = {
+    "shop_orders": ["order_id"],
+    "order_items": ["order_id", "item_seq"],
+    "order_payments": ["order_id", "payment_seq"],
+    "order_reviews": ["order_id"],
+    "buyers": ["customer_id"],
+    "geolocation": ["zip_code", "lat", "lng"],
+}
+
+
+def profile_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, NULLs, distinct values, minimum and maximum of every raw column."""
+    read = _m(spark, root).read
+    return quality.union_all([quality.profile_columns(read(t), t) for t in MARKET_TABLES])
+
+
+def profile_columns_approx(spark: SparkSession, root: str) -> DataFrame:
+    """The column profile with distinct counts estimated (HyperLogLog++, 1% deviation)."""
+    read = _m(spark, root).read
+    return quality.union_all([quality.profile_columns(read(t), t, approx=True)
+                              for t in MARKET_TABLES])
+
+
+def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
+    read = _m(spark, root).read
+    return quality.union_all([quality.duplicate_report(read(t), t, keys)
+                              for t, keys in DUPLICATE_KEYS.items()])
+
+
+def check_rules(spark: SparkSession, root: str) -> DataFrame:
+    read = _m(spark, root).read
+    return quality.union_all([quality.check_rules(read(t), t, rules)
+                              for t, rules in quality.market_rules().items()])
+
+
+def check_relationships(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_relationships(_m(spark, root).read)
+
+
+def reconcile_payments(spark: SparkSession, root: str) -> DataFrame:
+    read = _m(spark, root).read
+    return quality.reconcile_payments(read("order_items"), read("order_payments"))
+
+
+# Approximate reports ------------------------------------------------------
+def approx_people_by_state_month(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    return approx.approx_people_by_state_month(m.orders, m.dim_customer)
+
+
+def approx_delivery_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    return approx.approx_delivery_quantiles(m.fact_orders, m.dim_customer)
+
+
+def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    """Most sold products by item count over distinct item rows, in one sketch pass."""
+    items = cleaning.dedup_exact(_m(spark, root).read("order_items"))
+    return approx.frequent_items(items, "product_id", limit=20, min_share=0.01)
