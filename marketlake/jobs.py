@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from marketlake.model import Marketplace
 from marketlake.operators import answers, approx, cleaning, enrich, quality
 from marketlake.functions.places import std_city, std_state, std_zip
+from marketlake.functions.dates import month_start
+from marketlake.session import fresh_dir
+from marketlake.sources import catalog, parquet
 from marketlake.sources.tables import MARKET_TABLES
 
 
@@ -292,3 +295,26 @@ def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
     """Most sold products by item count over distinct item rows, in one sketch pass."""
     items = cleaning.dedup_exact(_m(spark, root).read("order_items"))
     return approx.frequent_items(items, "product_id", limit=20, min_share=0.01)
+
+
+# Storage ------------------------------------------------------------------
+def parquet_month_scan(spark: SparkSession, root: str, month: str = "2018-01-01") -> DataFrame:
+    """Store items partitioned by shipping-deadline month; read one month back.
+
+    The read names one partition and three columns, so only that month's
+    files are listed and only those columns are decoded.
+    """
+    items = _m(spark, root).read("order_items")
+    target = fresh_dir(spark, "items_by_ship_month")
+    parquet.parquet_sink(items.withColumn("ship_month", month_start("ship_limit_at")), target,
+                         partition_by=["ship_month"])
+    return parquet.parquet_scan(spark, target, ["order_id", "item_seq", "price"],
+                                F.col("ship_month") == F.lit(month).cast("date"))
+
+
+def sql_query(spark: SparkSession, root: str,
+              text: str = ("SELECT lower(trim(status)) AS status, count(DISTINCT order_id) AS orders "
+                           "FROM shop_orders GROUP BY 1")) -> DataFrame:
+    """Register the raw tables of ``root`` and run ad hoc SQL over them in an isolated session."""
+    catalog.register_tables(spark, root, only=MARKET_TABLES)
+    return catalog.sql_query(spark, text)
