@@ -318,3 +318,20 @@ def sql_query(spark: SparkSession, root: str,
     """Register the raw tables of ``root`` and run ad hoc SQL over them in an isolated session."""
     catalog.register_tables(spark, root, only=MARKET_TABLES)
     return catalog.sql_query(spark, text)
+
+
+# Layers -------------------------------------------------------------------
+def build_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Silver tables built from the exports under ``root`` into a fresh folder; the audit."""
+    from marketlake.plans.silver import build_silver as build
+    return build(spark, _m(spark, root).read, fresh_dir(spark, "lake"))
+
+
+def build_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Silver then Gold from the exports under ``root`` into a fresh folder; Gold row counts."""
+    from marketlake.plans.gold import build_gold as gold
+    from marketlake.plans.silver import build_silver as silver
+    from marketlake.sources.tables import parquet_tables
+    lake = fresh_dir(spark, "lake")
+    silver(spark, _m(spark, root).read, lake)
+    return gold(spark, parquet_tables(spark, f"{lake}/silver", ""), lake)
