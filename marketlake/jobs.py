@@ -335,3 +335,20 @@ def build_gold(spark: SparkSession, root: str) -> DataFrame:
     lake = fresh_dir(spark, "lake")
     silver(spark, _m(spark, root).read, lake)
     return gold(spark, parquet_tables(spark, f"{lake}/silver", ""), lake)
+
+
+# Prediction ---------------------------------------------------------------
+def low_score_risk(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    """Train on delivered orders purchased before 2018-05-01, store the model, score the rest."""
+    from marketlake.operators import risk
+    m = _m(spark, root)
+    distances = answers.seller_buyer_distance(m.fact_order_items, m.dim_seller, m.dim_customer)
+    features = risk.order_features(m.fact_orders, m.orders, m.star_items, distances,
+                                   m.fact_order_items)
+    stage = fresh_dir(spark, "low-score-features")
+    risk.labelled(features, m.fact_reviews).write.parquet(stage)
+    rows = spark.read.parquet(stage)
+    train, test = risk.split_by_purchase(rows)
+    model = risk.fit_low_score_model(train)
+    model.write().overwrite().save(model_dir or fresh_dir(spark, "low-score-model"))
+    return risk.score_orders(model, test)
