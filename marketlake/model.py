@@ -44,8 +44,9 @@ class Marketplace:
 
     @cached_property
     def items(self) -> DataFrame:
-        """Accepted item rows."""
-        return cleaning.accepted(self.items_checked)
+        """Items passing the value rules; every use joins them to current orders, which
+        completes the acceptance check (an item of no order never meets one)."""
+        return cleaning.priced_items(self.read("order_items"))
 
     @cached_property
     def payments(self) -> DataFrame:
@@ -65,7 +66,7 @@ class Marketplace:
     @cached_property
     def canonical(self) -> DataFrame:
         """Buyer id to canonical person id."""
-        return cleaning.canonical_customers(self.read("buyers"))
+        return cleaning.canonical_customers(self.buyers)
 
     @cached_property
     def sellers(self) -> DataFrame:

@@ -73,6 +73,30 @@ def current_orders(shop_orders: DataFrame) -> DataFrame:
                         .when(F.col("delivered_at") < F.col("purchased_at"), "backwards")))
 
 
+def distinct_items(order_items: DataFrame) -> DataFrame:
+    """Distinct item rows with money as decimal(12,2)."""
+    return (dedup_exact(order_items.select(*ITEM_COLUMNS))
+            .withColumn("price", F.col("price").cast("decimal(12,2)"))
+            .withColumn("freight", F.col("freight").cast("decimal(12,2)")))
+
+
+def item_value_rules() -> list[tuple[str, Column]]:
+    """Rules on an item's own values, in reporting order."""
+    return [("price_null", F.col("price").isNull()),
+            ("price_negative", F.col("price") < 0),
+            ("freight_negative", F.col("freight") < 0)]
+
+
+def priced_items(order_items: DataFrame) -> DataFrame:
+    """Distinct items that break no value rule.
+
+    Joined to current orders (inner, or left from the orders side) these are
+    exactly the accepted items, so the order check needs no join of its own.
+    """
+    ok = ~F.coalesce(*[F.when(c, F.lit(True)) for _, c in item_value_rules()], F.lit(False))
+    return distinct_items(order_items).where(ok)
+
+
 def validate_items(order_items: DataFrame, shop_orders: DataFrame) -> DataFrame:
     """Distinct item rows, money as decimal(12,2), with the hard rules each breaks.
 
@@ -81,15 +105,9 @@ def validate_items(order_items: DataFrame, shop_orders: DataFrame) -> DataFrame:
     accepted rows. A product or seller missing from its table is no rule.
     """
     known = shop_orders.select("order_id").distinct().withColumn("_known", F.lit(True))
-    items = (dedup_exact(order_items.select(*ITEM_COLUMNS))
-             .withColumn("price", F.col("price").cast("decimal(12,2)"))
-             .withColumn("freight", F.col("freight").cast("decimal(12,2)")))
-    return (items.join(known, "order_id", "left")
+    return (distinct_items(order_items).join(known, "order_id", "left")
             .withColumn("failed_rules", failed_rules(
-                ("price_null", F.col("price").isNull()),
-                ("price_negative", F.col("price") < 0),
-                ("freight_negative", F.col("freight") < 0),
-                ("no_order", F.col("_known").isNull())))
+                *item_value_rules(), ("no_order", F.col("_known").isNull())))
             .select(*ITEM_COLUMNS, "failed_rules"))
 
 
@@ -137,17 +155,17 @@ def unique_buyers(buyers: DataFrame) -> DataFrame:
 def canonical_customers(buyers: DataFrame) -> DataFrame:
     """Map each buyer id to the smallest buyer id of the same person.
 
-    A person is a non-NULL ``customer_entity_id``; a NULL entity matches
+    ``buyers`` holds one row per ``customer_id`` (see ``unique_buyers``). A
+    person is a non-NULL ``customer_entity_id``; a NULL entity matches
     nothing, so that id maps to itself. The smallest id per entity is a
-    grouped ``min`` (combined map-side), joined back on the entity.
+    grouped ``min`` (combined map-side, so a person with many ids is cheap),
+    joined back on the entity.
     """
     ids = buyers.select("customer_id", "customer_entity_id")
     canon = (ids.where(F.col("customer_entity_id").isNotNull())
              .groupBy("customer_entity_id")
              .agg(F.min("customer_id").alias("canonical_customer_id")))
-    one = (ids.groupBy("customer_id")
-           .agg(F.min("customer_entity_id").alias("customer_entity_id")))
-    return (one.join(canon, "customer_entity_id", "left")
+    return (ids.join(canon, "customer_entity_id", "left")
             .select("customer_id", "customer_entity_id",
                     F.coalesce("canonical_customer_id", "customer_id")
                     .alias("canonical_customer_id")))

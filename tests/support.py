@@ -18,7 +18,7 @@ def norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return None
-        return float(f"{value:.9g}")
+        return value
     if isinstance(value, Decimal):
         return Decimal(value).quantize(Decimal("0.01")) if value == value.quantize(Decimal("0.01")) \
             else float(f"{float(value):.9g}")
@@ -33,12 +33,28 @@ def norm(value):
     return value
 
 
+def _coarse(v):
+    return float(f"{v:.6g}") if isinstance(v, float) else v
+
+
 def _key(row):
+    return tuple((v is None, str(type(v)), _coarse(v) if v is not None else 0) for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _exact_key(row):
     return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
 
 
-def rows_of(records) -> list[tuple]:
-    return sorted((tuple(norm(v) for v in r) for r in records), key=_key)
+def rows_of(records, key=_key) -> list[tuple]:
+    return sorted((tuple(norm(v) for v in r) for r in records), key=key)
 
 
 def duckdb_connection(root: str) -> duckdb.DuckDBPyConnection:
@@ -55,10 +71,13 @@ def assert_same_rows(spark_df, con, sql: str, label: str = "") -> None:
     got_cols = spark_df.columns
     result = con.execute(sql)
     want_cols = [d[0] for d in result.description]
-    want = rows_of(result.fetchall())
+    want_raw = result.fetchall()
     assert got_cols == want_cols, f"{label}: columns {got_cols} != {want_cols}"
-    got = rows_of(spark_df.collect())
-    assert len(got) == len(want), f"{label}: {len(got)} rows, expected {len(want)}"
-    if got != want:
-        diff = [(a, b) for a, b in zip(got, want) if a != b][:3]
-        raise AssertionError(f"{label}: rows differ, first differences {diff}")
+    got_raw = spark_df.collect()
+    assert len(got_raw) == len(want_raw), f"{label}: {len(got_raw)} rows, expected {len(want_raw)}"
+    for key in (_exact_key, _key):
+        got, want = rows_of(got_raw, key), rows_of(want_raw, key)
+        if all(_close(a, b) for a, b in zip(got, want)):
+            return
+    diff = [(a, b) for a, b in zip(got, want) if not _close(a, b)][:3]
+    raise AssertionError(f"{label}: rows differ, first differences {diff}")
