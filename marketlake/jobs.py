@@ -199,7 +199,7 @@ def seller_buyer_distance(spark: SparkSession, root: str) -> DataFrame:
 
 def freight_by_route(spark: SparkSession, root: str) -> DataFrame:
     m = _m(spark, root)
-    return answers.freight_by_route(m.star_items, m.fact_order_items)
+    return answers.freight_by_route(m.fact_order_items, m.dim_seller, m.dim_customer)
 
 
 def repeat_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -234,6 +234,25 @@ def score_by_delivery_lateness(spark: SparkSession, root: str) -> DataFrame:
     return answers.score_by_delivery_lateness(m.fact_reviews, m.fact_orders)
 
 
+def delivery_promise_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    return answers.delivery_promise_accuracy(m.fact_order_items, m.fact_orders, m.dim_seller)
+
+
+def seller_cohort_activity(spark: SparkSession, root: str) -> DataFrame:
+    return answers.seller_cohort_activity(_m(spark, root).fact_order_items)
+
+
+def review_response_times(spark: SparkSession, root: str) -> DataFrame:
+    return answers.review_response_times(_m(spark, root).reviews)
+
+
+def product_size_freight(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    return answers.product_size_freight(m.fact_order_items, m.dim_seller, m.dim_customer,
+                                        m.dim_product)
+
+
 # Data quality -------------------------------------------------------------
 # Keys whose repetition the duplicate report lists, per raw table.
 DUPLICATE_KEYS = {

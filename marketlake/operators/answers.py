@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.dates import month_index, ratio
 from marketlake.functions.geo import haversine_km
-from marketlake.operators.star import MONEY_SUM, customer_labels, item_category
+from marketlake.operators.enrich import UNKNOWN
+from marketlake.operators.star import MONEY_SUM, customer_labels, item_category, route_states
 
 CANCELED = "canceled"
 
@@ -219,11 +220,11 @@ def late_delivery_share_by_state(fact_orders_df: DataFrame, customer_dim: DataFr
     return out.withColumn("late_share", ratio(F.col("late_orders"), F.col("delivered_orders")))
 
 
-def freight_by_route(star_items: DataFrame, fact_items: DataFrame) -> DataFrame:
+def freight_by_route(fact_items: DataFrame, seller_dim: DataFrame,
+                     customer_dim: DataFrame) -> DataFrame:
     """Items and freight per (seller state, customer state) route, canceled excluded."""
-    rows = (star_items.select("order_id", "item_seq", "seller_state", "customer_state")
-            .join(not_canceled(fact_items).select("order_id", "item_seq", "freight"),
-                  ["order_id", "item_seq"], "inner"))
+    rows = route_states(not_canceled(fact_items).select("seller_id", "customer_id", "freight"),
+                        seller_dim, customer_dim)
     out = rows.groupBy("seller_state", "customer_state").agg(
         F.count(F.lit(1)).alias("item_count"),
         F.sum("freight").cast(MONEY_SUM).alias("freight_total"),
@@ -360,3 +361,108 @@ def seller_buyer_distance(fact_items: DataFrame, seller_dim: DataFrame,
     return rows.select("order_id", "item_seq",
                        haversine_km(F.col("s_lat"), F.col("s_lng"),
                                     F.col("c_lat"), F.col("c_lng")).alias("distance_km"))
+
+
+def delivery_promise_accuracy(fact_items: DataFrame, fact_orders_df: DataFrame,
+                              seller_dim: DataFrame) -> DataFrame:
+    """How far actual delivery fell from the promised day, per seller state and month.
+
+    ``days_off`` is the calendar days from the promised day to the delivery
+    day (positive late, negative early). Each delivered order counts once per
+    distinct seller state among its items, so a multi-item order from one
+    state is one observation. Mean, sample spread and mean absolute miss are
+    built from sums that combine map-side.
+    """
+    timing = delivered(fact_orders_df).select(
+        "order_id", "purchase_month",
+        F.datediff(F.to_date("delivered_at"), F.to_date("estimated_at")).alias("days_off"))
+    states = seller_dim.select("seller_id", F.col("state").alias("_state"))
+    pairs = (fact_items.select("order_id", "seller_id")
+             .join(states, "seller_id", "left")
+             .select("order_id", F.coalesce("_state", F.lit(UNKNOWN)).alias("seller_state"))
+             .distinct())
+    rows = pairs.join(timing, "order_id", "inner")
+    out = rows.groupBy("seller_state", F.col("purchase_month").alias("month")).agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.avg("days_off").alias("avg_days_off"),
+        F.stddev_samp("days_off").alias("sd_days_off"),
+        F.avg(F.abs("days_off")).alias("avg_abs_days_off"),
+        F.count_if(F.col("days_off") > 0).alias("late_orders"))
+    return out.select("seller_state", "month", "order_count", "avg_days_off", "sd_days_off",
+                      "avg_abs_days_off", "late_orders")
+
+
+def seller_cohort_activity(fact_items: DataFrame) -> DataFrame:
+    """Sellers by first sale month, and how many of them sell in each later month.
+
+    A sale is an item of a non-canceled current order, dated by the order's
+    purchase month. Rows shrink to distinct (seller, month) pairs before the
+    cohort (a grouped ``min``) is joined back.
+    """
+    active = (not_canceled(fact_items)
+              .select("seller_id", F.col("purchase_month").alias("month"))
+              .distinct())
+    cohorts = active.groupBy("seller_id").agg(F.min("month").alias("cohort_month"))
+    rows = active.join(cohorts, "seller_id", "inner").withColumn(
+        "months_since", (month_index("month") - month_index("cohort_month")).cast("int"))
+    counts = rows.groupBy("cohort_month", "months_since").agg(
+        F.count(F.lit(1)).alias("active_sellers"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return counts.join(sizes, "cohort_month", "inner") \
+        .select("cohort_month", "months_since", "active_sellers", "cohort_size")
+
+
+def review_response_times(reviews: DataFrame) -> DataFrame:
+    """Hours from survey sent to answer, per month the survey was sent and score.
+
+    Works on the surviving review of each order. An answer stamped before
+    its survey is counted in ``review_count`` but left out of the timings.
+    """
+    secs = F.when(F.col("answered_at") >= F.col("created_at"),
+                  F.timestamp_diff("SECOND", F.col("created_at"), F.col("answered_at")))
+    rows = reviews.select(F.trunc(F.to_date("created_at"), "month").alias("month"), "score",
+                          secs.alias("secs"))
+    out = rows.groupBy("month", "score").agg(
+        F.count(F.lit(1)).alias("review_count"),
+        F.count("secs").alias("timed_count"),
+        F.sum("secs").alias("_s"),
+        F.count_if(F.col("secs") <= 86400).alias("_d1"),
+        F.count_if(F.col("secs") <= 3 * 86400).alias("_d3"))
+    return out.select(
+        "month", "score", "review_count", "timed_count",
+        ratio(F.col("_s"), F.col("timed_count") * 3600).alias("avg_response_hours"),
+        ratio(F.col("_d1"), F.col("timed_count")).alias("within_1_day_share"),
+        ratio(F.col("_d3"), F.col("timed_count")).alias("within_3_days_share"))
+
+
+def product_size_freight(fact_items: DataFrame, seller_dim: DataFrame, customer_dim: DataFrame,
+                         product_dim: DataFrame) -> DataFrame:
+    """Freight per kilogram and per litre of package per (seller state, customer state) route.
+
+    Non-canceled items only. The rates are ratios of sums over the items
+    whose package weight (or all three dimensions) is known and positive, so
+    a heavy item weighs in by its size rather than counting like a light one.
+    """
+    sizes = product_dim.select(
+        "product_id",
+        F.when(F.col("weight_g") > 0, F.col("weight_g")).alias("weight_g"),
+        F.when((F.col("length_cm") > 0) & (F.col("height_cm") > 0) & (F.col("width_cm") > 0),
+               F.col("length_cm").cast("bigint") * F.col("height_cm") * F.col("width_cm"))
+        .alias("volume_cm3"))
+    items = not_canceled(fact_items).select("seller_id", "customer_id", "product_id", "freight")
+    rows = route_states(items, seller_dim, customer_dim).join(sizes, "product_id", "left")
+    weighed = F.col("weight_g").isNotNull()
+    measured = F.col("volume_cm3").isNotNull()
+    out = rows.groupBy("seller_state", "customer_state").agg(
+        F.count(F.lit(1)).alias("item_count"),
+        F.sum("freight").cast(MONEY_SUM).alias("freight_total"),
+        F.count_if(weighed).alias("weighed_items"),
+        F.sum(F.when(weighed, F.col("freight"))).alias("_fw"),
+        F.sum("weight_g").alias("_g"),
+        F.count_if(measured).alias("measured_items"),
+        F.sum(F.when(measured, F.col("freight"))).alias("_fv"),
+        F.sum("volume_cm3").alias("_cm3"))
+    return out.select(
+        "seller_state", "customer_state", "item_count", "freight_total",
+        "weighed_items", ratio(F.col("_fw") * 1000, F.col("_g")).alias("freight_per_kg"),
+        "measured_items", ratio(F.col("_fv") * 1000, F.col("_cm3")).alias("freight_per_litre"))

@@ -164,3 +164,14 @@ def star_join_items(fact_items: DataFrame, product_dim: DataFrame, seller_dim: D
         F.coalesce("seller_state", F.lit(UNKNOWN)).alias("seller_state"),
         F.coalesce("customer_state", F.lit(UNKNOWN)).alias("customer_state"),
         F.coalesce("canonical_customer_id", "customer_id").alias("canonical_customer_id"))
+
+
+def route_states(df: DataFrame, seller_dim: DataFrame, customer_dim: DataFrame) -> DataFrame:
+    """Add ``seller_state`` and ``customer_state`` ('unknown' if missing) to rows that
+    carry ``seller_id`` and ``customer_id``."""
+    sellers = seller_dim.select("seller_id", F.col("state").alias("_s_state"))
+    customers = customer_dim.select("customer_id", F.col("state").alias("_c_state"))
+    return (df.join(sellers, "seller_id", "left").join(customers, "customer_id", "left")
+            .withColumn("seller_state", F.coalesce("_s_state", F.lit(UNKNOWN)))
+            .withColumn("customer_state", F.coalesce("_c_state", F.lit(UNKNOWN)))
+            .drop("_s_state", "_c_state"))

@@ -241,3 +241,68 @@ def test_enrich_keeps_every_row(spark, data_dir):
     assert enrich.translate_categories(m.read("products"), m.read("category_names")).count() == \
         m.read("products").count()
     assert m.dim_customer.count() == m.read("buyers").select("customer_id").distinct().count()
+
+
+def test_promise_accuracy_counts_each_seller_state_once(spark):
+    m = model(spark, sellers=[("s1", "01001", "x", "SP"), ("s2", "20001", "y", "RJ"),
+                              ("s3", "01002", "z", "sp")],
+              shop_orders=[
+                  order("o1", delivered="2018-01-22 08:00:00"),
+                  order("o2", delivered="2018-01-15 00:00:00"),
+                  order("o3", status="shipped", delivered="2018-01-25 00:00:00"),
+                  order("o4", delivered="2018-01-05 00:00:00"),
+                  order("o5", delivered="2018-01-20 23:00:00")],
+              order_items=[item("o1", 1, seller="s1"), item("o1", 2, seller="s3"),
+                           item("o1", 3, seller="s2"), item("o2", 1, seller="s1"),
+                           item("o3", 1, seller="s1"), item("o4", 1, seller="s1"),
+                           item("o5", 1, seller="zz")])
+    got = {r.seller_state: r for r in answers.delivery_promise_accuracy(
+        m.fact_order_items, m.fact_orders, m.dim_seller).collect()}
+    assert set(got) == {"SP", "RJ", "unknown"}
+    sp = got["SP"]
+    assert (sp.month, sp.order_count, sp.avg_days_off, sp.avg_abs_days_off, sp.late_orders) == \
+        (dt.date(2018, 1, 1), 2, -1.5, 3.5, 1)
+    assert sp.sd_days_off == pytest.approx(24.5 ** 0.5)
+    assert tuple(got["RJ"])[2:] == (1, 2.0, None, 2.0, 1)
+    assert tuple(got["unknown"])[2:] == (1, 0.0, None, 0.0, 0)
+
+
+def test_seller_cohorts_skip_canceled_sales(spark):
+    m = model(spark, shop_orders=[
+        order("o1", purchased="2018-01-10 00:00:00"), order("o2", purchased="2018-03-10 00:00:00"),
+        order("o3", purchased="2018-02-10 00:00:00"),
+        order("o4", status="canceled", purchased="2018-02-10 00:00:00"),
+        order("o5", status="canceled", purchased="2018-01-10 00:00:00"),
+        order("o6", purchased="2018-03-31 23:59:59")],
+        order_items=[item("o1", 1, seller="a"), item("o2", 1, seller="a"), item("o3", 1, seller="b"),
+                     item("o4", 1, seller="a"), item("o5", 1, seller="b"),
+                     item("o6", 1, seller="b"), item("o6", 2, seller="b")])
+    got = sorted(tuple(r) for r in answers.seller_cohort_activity(m.fact_order_items).collect())
+    assert got == [(dt.date(2018, 1, 1), 0, 1, 1), (dt.date(2018, 1, 1), 2, 1, 1),
+                   (dt.date(2018, 2, 1), 0, 1, 1), (dt.date(2018, 2, 1), 1, 1, 1)]
+
+
+def test_response_times_leave_out_answers_before_the_survey(spark):
+    m = model(spark, order_reviews=[
+        review("r1", "o1", 5, created="2018-01-31 00:00:00", answered="2018-01-31 12:00:00"),
+        review("r5", "o1", 1, created="2018-01-29 00:00:00", answered="2018-01-30 00:00:00"),
+        review("r2", "o2", 5, created="2018-01-05 00:00:00", answered="2018-01-08 00:00:00"),
+        review("r3", "o3", 5, created="2018-01-10 00:00:00", answered="2018-01-09 00:00:00"),
+        review("r4", "o4", 1, created="2018-02-01 00:00:00", answered="2018-02-10 00:00:00")])
+    got = sorted(tuple(r) for r in answers.review_response_times(m.reviews).collect())
+    assert got == [(dt.date(2018, 1, 1), 5, 3, 2, 42.0, 0.5, 1.0),
+                   (dt.date(2018, 2, 1), 1, 1, 1, 216.0, 0.0, 0.0)]
+
+
+def test_freight_rates_use_known_sizes_only(spark):
+    m = model(spark, sellers=[("s1", "01001", "x", "SP")], buyers=[buyer("c1")],
+              products=[("p1", "a", 1, 1, 1, 2000, 10, 10, 10), ("p2", "a", 1, 1, 1, 0, 0, 0, 0),
+                        ("p4", "a", 1, 1, 1, 500, 20, 10, None)],
+              shop_orders=[order("o1"), order("o2", status="canceled"), order("o3", customer_id="c2")],
+              order_items=[item("o1", 1, "p1", freight=10.0), item("o1", 2, "p2", freight=5.0),
+                           item("o1", 3, "p3", freight=3.0), item("o1", 4, "p4", freight=4.0),
+                           item("o2", 1, "p1", freight=100.0), item("o3", 1, "p1", freight=6.0)])
+    got = sorted(tuple(r) for r in answers.product_size_freight(
+        m.fact_order_items, m.dim_seller, m.dim_customer, m.dim_product).collect())
+    assert got == [("SP", "SP", 4, Decimal("22.00"), 2, 5.6, 1, 10.0),
+                   ("SP", "unknown", 1, Decimal("6.00"), 1, 3.0, 1, 6.0)]
