@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.dates import month_index, ratio
 from marketlake.functions.geo import haversine_km
+from marketlake.operators.charts import chart_dataset
 from marketlake.operators.enrich import UNKNOWN
 from marketlake.operators.star import MONEY_SUM, customer_labels, item_category, route_states
 
@@ -135,9 +136,9 @@ def review_score_by_category(fact_reviews_df: DataFrame, bridge: DataFrame) -> D
 
 def chart_orders_by_month_status(orders: DataFrame) -> DataFrame:
     """Current orders per purchase month and status, ordered for a stacked bar chart."""
-    return (orders.groupBy(F.trunc(F.to_date("purchased_at"), "month").alias("month"), "status")
-            .agg(F.count(F.lit(1)).alias("order_count"))
-            .orderBy("month", "status"))
+    return chart_dataset(orders.select(F.col("purchased_at").alias("month"), "status"),
+                         ["month", "status"], {"order_count": F.count(F.lit(1))},
+                         time_grain="month")
 
 
 def installment_mix(fact_payments_df: DataFrame) -> DataFrame:
