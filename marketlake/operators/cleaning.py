@@ -8,6 +8,8 @@ the rows never lands whole in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +53,25 @@ def dedup_exact(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
+                 keep: str = "last") -> DataFrame:
+    """One row per key: the greatest (``keep="last"``) or least (``"first"``) row
+    under the ``order_by`` columns, then the remaining columns in their order,
+    so the choice is total and repeatable. NULL compares lowest.
+
+    The choice is a grouped ``max``/``min`` of one struct, which Spark combines
+    map-side before the shuffle: a key holding a large share of the rows is
+    reduced in every task and never gathered whole. The result has the key
+    columns, then the ``order_by`` columns, then the rest.
+    """
+    if keep not in ("last", "first"):
+        raise ValueError(f"keep must be 'last' or 'first', not {keep!r}")
+    rest = [c for c in df.columns if c not in keys and c not in order_by]
+    pick = F.max if keep == "last" else F.min
+    return (df.groupBy(*keys).agg(pick(F.struct(*order_by, *rest)).alias("_kept"))
+            .select(*keys, "_kept.*"))
+
+
 def current_orders(shop_orders: DataFrame) -> DataFrame:
     """Newest version of every order with a cleaned status and a delivery flag.
 
@@ -59,11 +80,8 @@ def current_orders(shop_orders: DataFrame) -> DataFrame:
     a delivery time and 'backwards' for a delivery before the purchase; such
     orders are kept.
     """
-    rest = [c for c in ORDER_COLUMNS if c not in ("order_id", "updated_at")]
-    newest = (shop_orders
-              .groupBy("order_id")
-              .agg(F.max(F.struct("updated_at", *rest)).alias("v"))
-              .select("order_id", *[F.col(f"v.{c}").alias(c) for c in ORDER_COLUMNS[1:]]))
+    newest = dedup_by_key(shop_orders.select(*ORDER_COLUMNS), ["order_id"], ["updated_at"]) \
+        .select(*ORDER_COLUMNS)
     status = clean_status("status")
     return (newest
             .withColumn("status", status)
@@ -134,22 +152,20 @@ def latest_reviews(order_reviews: DataFrame) -> DataFrame:
     ``answered_at``, then ``created_at``, then ``review_id``. A review id shared
     by several orders survives once per order.
     """
-    best = (order_reviews
-            .where(valid_score())
-            .groupBy("order_id")
-            .agg(F.max(F.struct("answered_at", "created_at", "review_id", "score",
-                                has_text("comment").alias("has_comment"))).alias("r")))
-    return best.select("order_id", "r.review_id", "r.score", "r.has_comment",
-                       "r.created_at", "r.answered_at")
+    rows = order_reviews.where(valid_score()).select(
+        "order_id", "answered_at", "created_at", "review_id", "score",
+        has_text("comment").alias("has_comment"))
+    best = dedup_by_key(rows, ["order_id"], ["answered_at", "created_at", "review_id"])
+    return best.select("order_id", "review_id", "score", "has_comment", "created_at",
+                       "answered_at")
 
 
 def unique_buyers(buyers: DataFrame) -> DataFrame:
     """One standardized row per ``customer_id`` (copies collapse)."""
     std = standardize_places(buyers.select("customer_id", "customer_entity_id", "zip_code",
                                            "city", "state"))
-    return (std.groupBy("customer_id")
-            .agg(F.min(F.struct("customer_entity_id", "zip_code", "city", "state")).alias("b"))
-            .select("customer_id", "b.*"))
+    return dedup_by_key(std, ["customer_id"],
+                        ["customer_entity_id", "zip_code", "city", "state"], keep="first")
 
 
 def canonical_customers(buyers: DataFrame) -> DataFrame:

@@ -306,3 +306,18 @@ def test_freight_rates_use_known_sizes_only(spark):
         m.fact_order_items, m.dim_seller, m.dim_customer, m.dim_product).collect())
     assert got == [("SP", "SP", 4, Decimal("22.00"), 2, 5.6, 1, 10.0),
                    ("SP", "unknown", 1, Decimal("6.00"), 1, 3.0, 1, 6.0)]
+
+
+def test_dedup_by_key_is_total_and_null_lowest(spark):
+    rows = [("k", None, "z"), ("k", 2, "a"), ("k", 2, "b"), ("k", 2, "b"), ("j", None, "y"),
+            ("j", None, "x")] + [("hot", i % 7, f"v{i}") for i in range(500)]
+    df = spark.createDataFrame(rows, "key string, version int, payload string")
+    last = {r.key: (r.version, r.payload) for r in
+            cleaning.dedup_by_key(df, ["key"], ["version"]).collect()}
+    first = {r.key: (r.version, r.payload) for r in
+             cleaning.dedup_by_key(df, ["key"], ["version"], keep="first").collect()}
+    hot = [(v, p) for k, v, p in rows if k == "hot"]
+    assert last == {"k": (2, "b"), "j": (None, "y"), "hot": max(hot)}
+    assert first == {"k": (None, "z"), "j": (None, "x"), "hot": min(hot)}
+    with pytest.raises(ValueError):
+        cleaning.dedup_by_key(df, ["key"], ["version"], keep="middle")
