@@ -70,8 +70,7 @@ class Marketplace:
 
     @cached_property
     def sellers(self) -> DataFrame:
-        return cleaning.standardize_places(
-            self.read("sellers").select("seller_id", "zip_code", "city", "state"))
+        return cleaning.unique_sellers(self.read("sellers"))
 
     @cached_property
     def centroids(self) -> DataFrame:

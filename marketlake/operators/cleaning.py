@@ -168,6 +168,13 @@ def unique_buyers(buyers: DataFrame) -> DataFrame:
                         ["customer_entity_id", "zip_code", "city", "state"], keep="first")
 
 
+def unique_sellers(sellers: DataFrame) -> DataFrame:
+    """One standardized row per ``seller_id`` (copies collapse; a repeated id keeps
+    its least place, so a seller never doubles the items it joins to)."""
+    std = standardize_places(sellers.select("seller_id", "zip_code", "city", "state"))
+    return dedup_by_key(std, ["seller_id"], ["zip_code", "city", "state"], keep="first")
+
+
 def canonical_customers(buyers: DataFrame) -> DataFrame:
     """Map each buyer id to the smallest buyer id of the same person.
 

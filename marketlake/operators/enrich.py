@@ -17,9 +17,12 @@ def translate_categories(products: DataFrame, category_names: DataFrame) -> Data
 
     ``category`` is the English name of ``category_pt``, else ``category_pt``
     itself, else 'unknown'. The name table is a small lookup and is broadcast
-    once its size is checked; products are never dropped (left join).
+    once its size is checked; products are never dropped (left join), and a
+    Portuguese name listed twice keeps its least English name, so no product
+    is doubled.
     """
-    names = broadcast_if_small(category_names.select("category_pt", "category_en"))
+    names = broadcast_if_small(category_names.groupBy("category_pt")
+                               .agg(F.min("category_en").alias("category_en")))
     return (products.join(names, "category_pt", "left")
             .select("product_id", "category_pt",
                     F.coalesce("category_en", "category_pt", F.lit(UNKNOWN)).alias("category")))

@@ -67,7 +67,7 @@ s_canonical AS (
              WHERE customer_entity_id IS NOT NULL GROUP BY customer_entity_id) AS c
     ON b.customer_entity_id = c.customer_entity_id
 ),
-s_sellers AS (
+std_sellers AS (
   SELECT seller_id,
          CASE WHEN trim(zip_code) = '' THEN NULL
               WHEN regexp_full_match(trim(zip_code), '[0-9]{1,4}') THEN lpad(trim(zip_code), 5, '0')
@@ -76,6 +76,11 @@ s_sellers AS (
          nullif(upper(trim(state)), '') AS state
   FROM sellers
 ),
+s_sellers AS (
+  SELECT DISTINCT ON (seller_id) seller_id, zip_code, city, state
+  FROM std_sellers
+  ORDER BY seller_id, zip_code NULLS FIRST, city NULLS FIRST, state NULLS FIRST
+),
 s_centroids AS (
   SELECT zip_code, avg(lat) AS lat, avg(lng) AS lng, count(*) AS point_count
   FROM (SELECT DISTINCT
@@ -89,7 +94,9 @@ s_centroids AS (
 ),
 s_translated AS (
   SELECT p.product_id, p.category_pt, coalesce(n.category_en, p.category_pt, 'unknown') AS category
-  FROM products AS p LEFT JOIN category_names AS n ON p.category_pt = n.category_pt
+  FROM products AS p
+  LEFT JOIN (SELECT category_pt, min(category_en) AS category_en FROM category_names
+             GROUP BY category_pt) AS n ON p.category_pt = n.category_pt
 ),
 d_customer AS (
   SELECT b.customer_id, k.canonical_customer_id, b.zip_code, b.city, b.state, c.lat, c.lng
