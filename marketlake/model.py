@@ -72,13 +72,18 @@ class Marketplace:
     def sellers(self) -> DataFrame:
         return cleaning.unique_sellers(self.read("sellers"))
 
+    @cached_property
+    def products(self) -> DataFrame:
+        """One row per product id."""
+        return cleaning.unique_products(self.read("products"))
+
     @cached_property
     def centroids(self) -> DataFrame:
         return enrich.zip_centroids(self.read("geolocation"))
 
     @cached_property
     def translated(self) -> DataFrame:
-        return enrich.translate_categories(self.read("products"), self.read("category_names"))
+        return enrich.translate_categories(self.products, self.read("category_names"))
 
     # Gold -----------------------------------------------------------------
     @cached_property
@@ -92,7 +97,7 @@ class Marketplace:
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return star.dim_product(self.read("products"), self.translated)
+        return star.dim_product(self.products, self.translated)
 
     @cached_property
     def dim_payment_type(self) -> DataFrame:

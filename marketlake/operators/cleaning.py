@@ -175,6 +175,12 @@ def unique_sellers(sellers: DataFrame) -> DataFrame:
     return dedup_by_key(std, ["seller_id"], ["zip_code", "city", "state"], keep="first")
 
 
+def unique_products(products: DataFrame) -> DataFrame:
+    """One row per ``product_id``; a repeated id keeps its least row."""
+    rest = [c for c in products.columns if c != "product_id"]
+    return dedup_by_key(products, ["product_id"], rest, keep="first")
+
+
 def canonical_customers(buyers: DataFrame) -> DataFrame:
     """Map each buyer id to the smallest buyer id of the same person.
 

@@ -92,9 +92,16 @@ s_centroids AS (
   WHERE zip_code IS NOT NULL
   GROUP BY zip_code
 ),
+s_products AS (
+  SELECT DISTINCT ON (product_id) *
+  FROM products
+  ORDER BY product_id, category_pt NULLS FIRST, name_length NULLS FIRST,
+           description_length NULLS FIRST, photo_count NULLS FIRST, weight_g NULLS FIRST,
+           length_cm NULLS FIRST, height_cm NULLS FIRST, width_cm NULLS FIRST
+),
 s_translated AS (
   SELECT p.product_id, p.category_pt, coalesce(n.category_en, p.category_pt, 'unknown') AS category
-  FROM products AS p
+  FROM s_products AS p
   LEFT JOIN (SELECT category_pt, min(category_en) AS category_en FROM category_names
              GROUP BY category_pt) AS n ON p.category_pt = n.category_pt
 ),
@@ -110,7 +117,7 @@ d_seller AS (
 ),
 d_product AS (
   SELECT p.product_id, t.category, t.category_pt, p.weight_g, p.length_cm, p.height_cm, p.width_cm
-  FROM products AS p LEFT JOIN s_translated AS t ON p.product_id = t.product_id
+  FROM s_products AS p LEFT JOIN s_translated AS t ON p.product_id = t.product_id
 ),
 o_context AS (
   SELECT order_id, customer_id, status, CAST(purchased_at AS DATE) AS purchase_date,

@@ -326,9 +326,10 @@ def test_dedup_by_key_is_total_and_null_lowest(spark):
 def test_repeated_lookup_keys_never_double_items(spark):
     m = model(spark, shop_orders=[order("o1")], order_items=[item("o1", 1, "p1", seller="s1")],
               sellers=[("s1", "20001", "rio", "RJ"), ("s1", "01001", "sao paulo", "SP")],
-              products=[("p1", "a_pt", 1, 1, 1, 1, 1, 1, 1)],
+              products=[("p1", "a_pt", 1, 1, 1, 1, 1, 1, 1), ("p1", "a_pt", 1, 1, 1, 9, 1, 1, 1)],
               category_names=[("a_pt", "b_en"), ("a_pt", "a_en"), ("a_pt", None)])
     assert [tuple(r) for r in m.dim_seller.select("seller_id", "state").collect()] == [("s1", "SP")]
     got = [tuple(r) for r in answers.revenue_by_category(m.fact_order_items, m.dim_product).collect()]
     assert got == [("a_en", Decimal("10.00"), 1, 1)]
     assert m.star_items.count() == 1
+    assert [tuple(r) for r in m.dim_product.select("product_id", "weight_g").collect()] == [("p1", 1)]
