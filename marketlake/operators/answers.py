@@ -253,23 +253,31 @@ def repeat_customers(orders: DataFrame, canonical: DataFrame) -> DataFrame:
             .withColumnRenamed("person", "canonical_customer_id"))
 
 
-def monthly_cohort_retention(orders: DataFrame, canonical: DataFrame) -> DataFrame:
-    """People active in each month after their first purchase month.
-
-    Rows are reduced to distinct (person, month) pairs first; the cohort of
-    each person is a grouped ``min`` joined back, never a per-person list.
+def cohort_counts(active: DataFrame, member: str, count_name: str) -> DataFrame:
+    """Per cohort (first active month) and months since it: active members and cohort size.
+
+    ``active`` holds distinct (member, month) rows, so a member has at most one
+    row per month and the per-member window that finds the cohort month is
+    bounded however busy the member is. Every member is active in its cohort
+    month, so the cohort size is the count at month 0, spread over the small
+    aggregated table rather than counted again.
     """
+    rows = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy(member)))
+    counts = rows.groupBy(
+        "cohort_month",
+        (month_index("month") - month_index("cohort_month")).cast("int").alias("months_since"),
+    ).agg(F.count(F.lit(1)).alias(count_name))
+    size = F.max(F.when(F.col("months_since") == 0, F.col(count_name))) \
+        .over(Window.partitionBy("cohort_month"))
+    return counts.select("cohort_month", "months_since", count_name, size.alias("cohort_size"))
+
+
+def monthly_cohort_retention(orders: DataFrame, canonical: DataFrame) -> DataFrame:
+    """People active in each month after their first purchase month."""
     active = (person_orders(orders, canonical)
               .select("person", F.trunc(F.to_date("purchased_at"), "month").alias("month"))
               .distinct())
-    cohorts = active.groupBy("person").agg(F.min("month").alias("cohort_month"))
-    rows = active.join(cohorts, "person", "inner").withColumn(
-        "months_since", (month_index("month") - month_index("cohort_month")).cast("int"))
-    counts = rows.groupBy("cohort_month", "months_since").agg(
-        F.count(F.lit(1)).alias("active_people"))
-    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    return counts.join(sizes, "cohort_month", "inner") \
-        .select("cohort_month", "months_since", "active_people", "cohort_size")
+    return cohort_counts(active, "person", "active_people")
 
 
 def revenue_growth_by_month(monthly: DataFrame) -> DataFrame:
@@ -397,20 +405,12 @@ def seller_cohort_activity(fact_items: DataFrame) -> DataFrame:
     """Sellers by first sale month, and how many of them sell in each later month.
 
     A sale is an item of a non-canceled current order, dated by the order's
-    purchase month. Rows shrink to distinct (seller, month) pairs before the
-    cohort (a grouped ``min``) is joined back.
+    purchase month.
     """
     active = (not_canceled(fact_items)
               .select("seller_id", F.col("purchase_month").alias("month"))
               .distinct())
-    cohorts = active.groupBy("seller_id").agg(F.min("month").alias("cohort_month"))
-    rows = active.join(cohorts, "seller_id", "inner").withColumn(
-        "months_since", (month_index("month") - month_index("cohort_month")).cast("int"))
-    counts = rows.groupBy("cohort_month", "months_since").agg(
-        F.count(F.lit(1)).alias("active_sellers"))
-    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    return counts.join(sizes, "cohort_month", "inner") \
-        .select("cohort_month", "months_since", "active_sellers", "cohort_size")
+    return cohort_counts(active, "seller_id", "active_sellers")
 
 
 def review_response_times(reviews: DataFrame) -> DataFrame:
