@@ -97,7 +97,7 @@ class Marketplace:
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return star.dim_product(self.products, self.translated)
+        return star.dim_product(self.products, self.read("category_names"))
 
     @cached_property
     def dim_payment_type(self) -> DataFrame:

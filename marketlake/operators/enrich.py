@@ -12,8 +12,8 @@ from marketlake.operators.joins import broadcast_if_small
 UNKNOWN = "unknown"
 
 
-def translate_categories(products: DataFrame, category_names: DataFrame) -> DataFrame:
-    """Every product with its display category.
+def with_category(products: DataFrame, category_names: DataFrame) -> DataFrame:
+    """Add the display ``category`` to product rows carrying ``category_pt``.
 
     ``category`` is the English name of ``category_pt``, else ``category_pt``
     itself, else 'unknown'. The name table is a small lookup and is broadcast
@@ -24,8 +24,13 @@ def translate_categories(products: DataFrame, category_names: DataFrame) -> Data
     names = broadcast_if_small(category_names.groupBy("category_pt")
                                .agg(F.min("category_en").alias("category_en")))
     return (products.join(names, "category_pt", "left")
-            .select("product_id", "category_pt",
-                    F.coalesce("category_en", "category_pt", F.lit(UNKNOWN)).alias("category")))
+            .withColumn("category", F.coalesce("category_en", "category_pt", F.lit(UNKNOWN)))
+            .drop("category_en"))
+
+
+def translate_categories(products: DataFrame, category_names: DataFrame) -> DataFrame:
+    """Every product with its display category (see ``with_category``)."""
+    return with_category(products, category_names).select("product_id", "category_pt", "category")
 
 
 def zip_centroids(geolocation: DataFrame) -> DataFrame:

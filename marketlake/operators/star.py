@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.dates import month_start, seconds_between
-from marketlake.operators.enrich import UNKNOWN
+from marketlake.operators.enrich import UNKNOWN, with_category
 
 MONEY_SUM = "decimal(22,2)"
 
@@ -114,12 +114,15 @@ def dim_customer(located_buyers: DataFrame, canonical: DataFrame) -> DataFrame:
                     "lat", "lng"))
 
 
-def dim_product(products: DataFrame, translated: DataFrame) -> DataFrame:
-    """Per product: display category, Portuguese category, weight and size."""
-    return (products.select("product_id", "weight_g", "length_cm", "height_cm", "width_cm")
-            .join(translated.select("product_id", "category", "category_pt"), "product_id", "left")
-            .select("product_id", "category", "category_pt", "weight_g", "length_cm",
-                    "height_cm", "width_cm"))
+def dim_product(products: DataFrame, category_names: DataFrame) -> DataFrame:
+    """Per product: display category, Portuguese category, weight and size.
+
+    One pass over the products: the category comes from the broadcast name
+    lookup, not from joining products to their own translation.
+    """
+    return with_category(products, category_names).select(
+        "product_id", "category", "category_pt", "weight_g", "length_cm", "height_cm",
+        "width_cm")
 
 
 def dim_payment_type(order_payments: DataFrame) -> DataFrame:
