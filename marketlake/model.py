@@ -88,7 +88,7 @@ class Marketplace:
     # Gold -----------------------------------------------------------------
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return star.dim_customer(enrich.attach_geo(self.buyers, self.centroids), self.canonical)
+        return star.dim_customer(enrich.attach_geo(self.buyers, self.centroids))
 
     @cached_property
     def dim_seller(self) -> DataFrame:

@@ -161,11 +161,18 @@ def latest_reviews(order_reviews: DataFrame) -> DataFrame:
 
 
 def unique_buyers(buyers: DataFrame) -> DataFrame:
-    """One standardized row per ``customer_id`` (copies collapse)."""
+    """One standardized row per ``customer_id``.
+
+    Copies collapse. A buyer id listed more than once keeps its least non-NULL
+    ``customer_entity_id`` (a NULL entity means unknown, not another person)
+    and its least place. Both are grouped ``min`` values, combined map-side.
+    """
     std = standardize_places(buyers.select("customer_id", "customer_entity_id", "zip_code",
                                            "city", "state"))
-    return dedup_by_key(std, ["customer_id"],
-                        ["customer_entity_id", "zip_code", "city", "state"], keep="first")
+    return (std.groupBy("customer_id")
+            .agg(F.min("customer_entity_id").alias("customer_entity_id"),
+                 F.min(F.struct("zip_code", "city", "state")).alias("_place"))
+            .select("customer_id", "customer_entity_id", "_place.*"))
 
 
 def unique_sellers(sellers: DataFrame) -> DataFrame:
@@ -181,23 +188,28 @@ def unique_products(products: DataFrame) -> DataFrame:
     return dedup_by_key(products, ["product_id"], rest, keep="first")
 
 
-def canonical_customers(buyers: DataFrame) -> DataFrame:
-    """Map each buyer id to the smallest buyer id of the same person.
+def with_canonical_id(buyers: DataFrame) -> DataFrame:
+    """Add ``canonical_customer_id``: the smallest buyer id of the same person.
 
     ``buyers`` holds one row per ``customer_id`` (see ``unique_buyers``). A
     person is a non-NULL ``customer_entity_id``; a NULL entity matches
     nothing, so that id maps to itself. The smallest id per entity is a
     grouped ``min`` (combined map-side, so a person with many ids is cheap),
-    joined back on the entity.
+    joined back on the entity; adaptive execution splits the join partition
+    of a person with very many ids.
     """
-    ids = buyers.select("customer_id", "customer_entity_id")
-    canon = (ids.where(F.col("customer_entity_id").isNotNull())
+    canon = (buyers.where(F.col("customer_entity_id").isNotNull())
              .groupBy("customer_entity_id")
-             .agg(F.min("customer_id").alias("canonical_customer_id")))
-    return (ids.join(canon, "customer_entity_id", "left")
-            .select("customer_id", "customer_entity_id",
-                    F.coalesce("canonical_customer_id", "customer_id")
-                    .alias("canonical_customer_id")))
+             .agg(F.min("customer_id").alias("_canon")))
+    return (buyers.join(canon, "customer_entity_id", "left")
+            .withColumn("canonical_customer_id", F.coalesce("_canon", "customer_id"))
+            .drop("_canon"))
+
+
+def canonical_customers(buyers: DataFrame) -> DataFrame:
+    """Map each buyer id (one row per id) to the smallest buyer id of the same person."""
+    return with_canonical_id(buyers.select("customer_id", "customer_entity_id")).select(
+        "customer_id", "customer_entity_id", "canonical_customer_id")
 
 
 def geolocation_checked(geolocation: DataFrame) -> DataFrame:

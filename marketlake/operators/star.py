@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.dates import month_start, seconds_between
+from marketlake.operators.cleaning import with_canonical_id
 from marketlake.operators.enrich import UNKNOWN, with_category
 
 MONEY_SUM = "decimal(22,2)"
@@ -102,16 +103,15 @@ def dim_date(orders: DataFrame) -> DataFrame:
         (F.weekday("date") + 1).alias("iso_weekday"))
 
 
-def dim_customer(located_buyers: DataFrame, canonical: DataFrame) -> DataFrame:
+def dim_customer(located_buyers: DataFrame) -> DataFrame:
     """Per buyer id: canonical person, standardized place and ZIP centroid.
 
     ``located_buyers`` is one standardized row per buyer id with the ZIP
-    centroid attached.
+    centroid attached; the person is added in the same pass (no join of the
+    buyers to themselves).
     """
-    return (located_buyers
-            .join(canonical.select("customer_id", "canonical_customer_id"), "customer_id", "left")
-            .select("customer_id", "canonical_customer_id", "zip_code", "city", "state",
-                    "lat", "lng"))
+    return with_canonical_id(located_buyers).select(
+        "customer_id", "canonical_customer_id", "zip_code", "city", "state", "lat", "lng")
 
 
 def dim_product(products: DataFrame, category_names: DataFrame) -> DataFrame:

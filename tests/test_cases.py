@@ -333,3 +333,13 @@ def test_repeated_lookup_keys_never_double_items(spark):
     assert got == [("a_en", Decimal("10.00"), 1, 1)]
     assert m.star_items.count() == 1
     assert [tuple(r) for r in m.dim_product.select("product_id", "weight_g").collect()] == [("p1", 1)]
+
+
+def test_buyer_listed_with_and_without_entity_joins_its_person(spark):
+    m = model(spark, buyers=[("b", None, "2", "x", "RJ"), ("b", "e1", "1", "x", "sp"),
+                             ("a", "e1", "1", "x", "SP"), ("c", None, "3", "y", "MG")])
+    got = {r.customer_id: (r.canonical_customer_id, r.zip_code, r.state)
+           for r in m.dim_customer.collect()}
+    assert got == {"a": ("a", "00001", "SP"), "b": ("a", "00001", "SP"), "c": ("c", "00003", "MG")}
+    assert {r.customer_id: r.canonical_customer_id for r in m.canonical.collect()} == \
+        {"a": "a", "b": "a", "c": "c"}
