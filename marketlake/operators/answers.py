@@ -326,7 +326,9 @@ def category_pairs_in_orders(bridge: DataFrame) -> DataFrame:
 
     Orders are first reduced to their sorted category set and counted per
     set; pairs are generated once per distinct set (not once per order) and
-    weighted by the number of orders holding that set.
+    weighted by the number of orders holding that set. The bridge holds each
+    (order, category) once, so a set is never longer than the category list
+    and the pairs per set are bounded by that list, not by order size.
     """
     sets = (bridge.groupBy("order_id")
             .agg(F.sort_array(F.collect_list("category")).alias("cats"))
