@@ -92,3 +92,30 @@ def test_approx_profile_close_to_exact(spark, root):
             assert (a.rows, a.nulls, a.min_value, a.max_value) == (e.rows, e.nulls, e.min_value, e.max_value)
             n = e.distinct_values
             assert abs(a.distinct_values - n) <= (1 if n < 20 else 0.05 * n)
+
+
+def test_approx_profile_every_table_within_bound(spark, root):
+    exact = {(r.table_name, r.column_name): r for r in jobs.profile_columns(spark, root).collect()}
+    est = {(r.table_name, r.column_name): r
+           for r in jobs.profile_columns_approx(spark, root).collect()}
+    assert set(est) == set(exact)
+    for k, e in exact.items():
+        a = est[k]
+        assert (a.rows, a.nulls, a.min_value, a.max_value) == (e.rows, e.nulls, e.min_value, e.max_value)
+        n = e.distinct_values
+        assert abs(a.distinct_values - n) <= (1 if n < 20 else 0.05 * n), (k, a.distinct_values, n)
+
+
+def test_approx_profile_null_column_empty_table_and_signed_zero(spark):
+    df = spark.createDataFrame(
+        [(None, 0.0, "a"), (None, -0.0, "a"), (None, float("nan"), None), (None, 1.5, "b")],
+        "empty_col string, x double, s string")
+    got = {r.column_name: (r.rows, r.nulls, r.distinct_values)
+           for r in quality.profile_columns(df, "t", approx=True).collect()}
+    want = {r.column_name: (r.rows, r.nulls, r.distinct_values)
+            for r in quality.profile_columns(df, "t").collect()}
+    assert got == want
+    assert got["empty_col"] == (4, 4, 0)
+    none = quality.profile_columns(df.limit(0), "t", approx=True).collect()
+    assert {(r.column_name, r.rows, r.nulls, r.distinct_values) for r in none} == \
+        {("empty_col", 0, 0, 0), ("x", 0, 0, 0), ("s", 0, 0, 0)}
