@@ -63,7 +63,16 @@ def merge_orders(spark: SparkSession, table: str, batch: DataFrame,
     rows = batch.select(*ORDER_COLUMNS)
     if current is not None:
         rows = current.select(*ORDER_COLUMNS).unionByName(rows)
-    newest_versions(rows).write.mode("overwrite").parquet(version_path(table, version))
+    write_version(spark, table, newest_versions(rows), version)
+    return spark.read.parquet(version_path(table, version))
+
+
+def write_version(spark: SparkSession, table: str, df: DataFrame, version: int) -> None:
+    """Write ``df`` as ``version`` of ``table``, then its commit record.
+
+    Writing the same version again replaces it; a write cut short leaves no
+    commit record, so ``read_current`` keeps returning the previous version.
+    """
+    df.write.mode("overwrite").parquet(version_path(table, version))
     (spark.range(1).select(F.lit(version).alias("version"))
      .write.mode("overwrite").parquet(f"{table.rstrip('/')}/commits/v={version:0{VERSION_DIGITS}d}"))
-    return spark.read.parquet(version_path(table, version))

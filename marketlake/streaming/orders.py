@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.plans.current_orders import merge_orders, read_current
+from marketlake.plans.current_orders import merge_orders, read_current, write_version
 from marketlake.streaming.control import run_until
 
+DAY_COUNTS = "day date, order_count bigint"
+
 
 def stream_current_orders(spark: SparkSession, feed: DataFrame, table: str, checkpoint: str,
                           stop_after_batches: int | None = None) -> DataFrame | None:
@@ -34,17 +36,21 @@ def stream_daily_orders(spark: SparkSession, feed: DataFrame, table: str, checkp
 
     State keeps each (order, day) seen, so versions and copies count once and
     no row is dropped for lateness (no watermark). The per-day counts are a
-    bounded table (one row per calendar day) rewritten whole after each batch.
+    bounded table (one row per calendar day) written whole after each batch as
+    version ``batch_id`` of ``table``; readers take the latest committed
+    version, so a batch cut short by a stop or a lost executor is never read
+    and its replay rewrites the same version.
     """
     days = (feed.select("order_id", F.to_date("purchased_at").alias("day"))
             .dropDuplicates(["order_id", "day"])
             .groupBy("day").agg(F.count(F.lit(1)).alias("order_count")))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        write_version(batch.sparkSession, table, batch, batch_id)
 
     query = (days.writeStream.outputMode("complete").foreachBatch(store)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     run_until(query, stop_after_batches)
-    return spark.read.parquet(table)
+    current = read_current(spark, table)
+    return current if current is not None else spark.createDataFrame([], DAY_COUNTS)
