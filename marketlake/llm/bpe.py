@@ -104,16 +104,12 @@ class ByteBPE:
 
     def _encode_new(self, parts: list[str]) -> dict[str, list[int]]:
         """Ids of distinct pre-tokens; one that is a token as a whole stays whole."""
-        out, rest = {}, []
+        out = {}
         for part in parts:
             data = part.encode("utf-8", "surrogatepass")
-            if data in self._whole:
-                out[part] = [self._whole[data]]
-            else:
-                rest.append((part, "".join(map(_CHARACTERS.__getitem__, data))))
-        if rest:
-            ids = self._pieces.encode([written for _, written in rest], num_threads=1)
-            out.update(zip((part for part, _ in rest), ids))
+            rank = self._whole.get(data)
+            out[part] = [rank] if rank is not None else self._pieces.encode(
+                "".join(map(_CHARACTERS.__getitem__, data)))
         return out
 
     def encode(self, text: str) -> list[int]:
