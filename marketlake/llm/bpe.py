@@ -14,9 +14,12 @@ from __future__ import annotations
 import base64
 import os
 import struct
+from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import chain
 
+import numpy as np
 import pandas as pd
 import regex
 import sentencepiece
@@ -25,11 +28,12 @@ from pyspark.sql import functions as F
 
 # How the rank files split a text before any merge.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_REMEMBERED = 300_000  # encoded pre-tokens kept per Python worker
+_REMEMBERED = 200_000  # encoded pre-tokens kept per Python worker
+_TOGETHER = 1 << 20  # characters encoded together, about
 _LONGEST = 64  # characters of a pre-token that is worth remembering
 
 # One printable character for each byte, none of them white space.
-_CHARACTERS = {byte: chr(byte if 33 <= byte <= 126 else 256 + byte) for byte in range(256)}
+_CHARACTERS = "".join(chr(byte if 33 <= byte <= 126 else 256 + byte) for byte in range(256))
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -59,7 +63,7 @@ def piece_model(ranks: dict[bytes, int]) -> bytes:
     tokens = sorted(ranks, key=ranks.get)
     if [ranks[token] for token in tokens] != list(range(len(tokens))):
         raise ValueError("ranks must run from 0 without a gap")
-    pieces = [_field(1, "".join(map(_CHARACTERS.get, token)).encode()) + _field(2, float(-rank))
+    pieces = [_field(1, charmap_decode(token, "strict", _CHARACTERS)[0].encode()) + _field(2, float(-rank))
               + _field(3, 1) for rank, token in enumerate(tokens)]
     pieces.append(_field(1, b"<unk>") + _field(2, 0.0) + _field(3, 2))
     # Trainer: BPE, no sentence marks. Normaliser: identity, white space as it is.
@@ -104,32 +108,35 @@ class ByteBPE:
 
     def _encode_new(self, parts: list[str]) -> dict[str, list[int]]:
         """Ids of distinct pre-tokens; one that is a token as a whole stays whole."""
-        out = {}
-        for part in parts:
-            data = part.encode("utf-8", "surrogatepass")
-            rank = self._whole.get(data)
-            out[part] = [rank] if rank is not None else self._pieces.encode(
-                "".join(map(_CHARACTERS.__getitem__, data)))
+        data = [part.encode("utf-8", "surrogatepass") for part in parts]
+        out = {part: [self._whole[word]] for part, word in zip(parts, data) if word in self._whole}
+        rest = [(part, charmap_decode(word, "strict", _CHARACTERS)[0])
+                for part, word in zip(parts, data) if part not in out]
+        if rest:
+            ids = self._pieces.encode([written for _, written in rest], num_threads=1)
+            out.update(zip((part for part, _ in rest), ids))
         return out
 
-    def encode(self, text: str) -> list[int]:
-        """The ids of a whole text."""
-        parts, known = self._split.findall(text), self._known
-        new = {part for part in parts if part not in known}
-        if new:
-            if len(known) + len(new) > _REMEMBERED:
-                known.clear()
-                new = set(parts)
-            fresh = self._encode_new(list(new))
-            if len(new) > _REMEMBERED:
-                return [i for part in parts for i in fresh[part]]
-            known.update(fresh)
-        out = [i for part in parts for i in known[part]]
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of some whole texts; what is new in them is encoded in one call."""
+        split = [self._split.findall(text) for text in texts]
+        known = self._known
+        new = set().union(*split).difference(known)
+        if len(known) + len(new) > _REMEMBERED:
+            known.clear()
+            new = set().union(*split)
+        known.update(self._encode_new(list(new)))
+        out = [np.fromiter(chain.from_iterable(map(known.__getitem__, parts)), np.int32)
+               for parts in split]
         for part in new:
             if len(part) > _LONGEST:
                 del known[part]
         return out
 
+    def encode(self, text: str) -> list[int]:
+        """The ids of a whole text."""
+        return self.encode_all([text])[0].tolist()
+
     def decode(self, ids: list[int]) -> bytes:
         """The bytes that the ids stand for."""
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -142,7 +149,13 @@ def encode_texts(docs: DataFrame, bpe: ByteBPE) -> DataFrame:
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([shared.value.encode(text or "") for text in texts], dtype=object)
+            texts, out, start, size = texts.fillna("").tolist(), [], 0, 0
+            for end, text in enumerate(texts, 1):
+                size += len(text)
+                if size > _TOGETHER or end == len(texts):
+                    out += shared.value.encode_all(texts[start:end])
+                    start, size = end, 0
+            yield pd.Series(out, dtype=object)
 
     return docs.withColumn("ids", encode("text"))
 
