@@ -90,7 +90,8 @@ def _buckets(nodes: DataFrame) -> DataFrame:
                        for band in range(BANDS)])
     members = nodes.select("node", F.posexplode(values).alias("band", "value"))
     bucket = Window.partitionBy("band", "value")
-    ordered = bucket.orderBy("node")
+    # Another order in each band, so that a crowd's members meet many different others.
+    ordered = bucket.orderBy(F.xxhash64("band", "node"))
     return members.select(
         "band", "value", "node", F.first("node").over(ordered).alias("first"),
         F.lag("node").over(ordered).alias("before"), F.count(F.lit(1)).over(bucket).alias("members")
@@ -110,31 +111,40 @@ def _likely(pairs: DataFrame, nodes: DataFrame, similarity: float, miss: float)
             .mapInPandas(prune, "a binary, b binary"))
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, width: int,
-               similarity: float) -> DataFrame:
-    """The pairs whose full shingle sets reach the similarity."""
-    percent = round(similarity * 100)
-
+def _full_sets(wanted: DataFrame, docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
+    """node, shingles: the whole sets of the wanted nodes, from one document of each."""
     @F.pandas_udf("binary")
     def full_set(texts: pd.Series) -> pd.Series:
         return pd.Series([shingle_set(text, width).tobytes() for text in texts])
 
-    @F.pandas_udf("boolean")
-    def linked(left: pd.Series, right: pd.Series) -> pd.Series:
-        out = []
-        for x, y in zip(left, right):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            out.append(100 * both >= percent * (len(x) + len(y) - both))
-        return pd.Series(out, dtype=bool)
-
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = ends.join(nodes.select("node", "sample"), "node").select(
+    samples = wanted.distinct().join(nodes.select("node", "sample"), "node").select(
         "node", F.col("sample.doc_id").alias("id"), F.col("sample.key").alias("key"))
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), text_key().alias("key"), "text")
-    sets = stored(
-        wanted.join(texts, wanted["id"].eqNullSafe(texts["id"]) & (wanted["key"] == texts["key"]))
-        .select("node", full_set("text").alias("shingles")).dropDuplicates(["node"]), "shingles")
+    same = samples["id"].eqNullSafe(texts["id"]) & (samples["key"] == texts["key"])
+    return (samples.join(texts, same).select("node", full_set("text").alias("shingles"))
+            .dropDuplicates(["node"]))
+
+
+def _linked(own: np.ndarray, others: list[np.ndarray], similarity: float) -> np.ndarray:
+    """Which of the other non-empty sets reach the similarity with this one."""
+    sizes = np.array([len(other) for other in others])
+    values = np.concatenate(others)
+    place = np.minimum(np.searchsorted(own, values), len(own) - 1)
+    both = np.add.reduceat((own[place] == values).astype(np.int64), np.cumsum(sizes) - sizes)
+    return 100 * both >= round(similarity * 100) * (len(own) + sizes - both)
+
+
+def _sets(column: pd.Series) -> list[np.ndarray]:
+    return [np.frombuffer(shingles, np.uint64) for shingles in column]
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose full shingle sets reach the similarity."""
+    @F.pandas_udf("boolean")
+    def linked(left: pd.Series, right: pd.Series) -> pd.Series:
+        return pd.Series([bool(_linked(x, [y], similarity)[0])
+                          for x, y in zip(_sets(left), _sets(right))], dtype=bool)
+
     return (pairs.join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b")
             .where(linked("sa", "sb")).select("a", "b"))
 
@@ -143,34 +153,43 @@ def _ordered(left: Column, right: Column) -> list[Column]:
     return [F.least(left, right).alias("a"), F.greatest(left, right).alias("b")]
 
 
-def _remaining(buckets: DataFrame, labels: DataFrame, nodes: DataFrame, similarity: float,
-               miss: float) -> DataFrame:
-    """Likely pairs across components in buckets not yet compared in full."""
+def _remaining(buckets: DataFrame, labels: DataFrame, nodes: DataFrame, sets: DataFrame,
+               similarity: float, miss: float) -> DataFrame:
+    """Links across components in buckets not yet compared in full.
+
+    The full sets travel with the members, so that only links leave a task: the
+    unlinked pairs of a crowd are far too many to write down.
+    """
     # Up to three members, the links to the first and to the one before are all pairs.
     members = (buckets.where("members > 3").select("band", "value", "node")
                .join(labels, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    mixed = (members.groupBy("band", "value")
-             .agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                  F.count(F.lit(1)).alias("members")).where("low <> high"))
-    # Members outside the component of the least root meet all members.
+    mixed = (members.groupBy("band", "value", "root").count().groupBy("band", "value")
+             .agg(F.max_by("root", "count").alias("main"), F.sum("count").alias("members"),
+                  F.count(F.lit(1)).alias("roots")).where("roots > 1"))
+    # Members outside the largest component meet all members.
     rows = (members.join(mixed, ["band", "value"]).join(nodes.select("node", "signature"), "node")
-            .withColumn("cells", F.ceil(F.col("members") / _CELL).cast("int"))
+            .join(sets, "node").withColumn("cells", F.ceil(F.col("members") / _CELL).cast("int"))
             .withColumn("cell", F.pmod(F.xxhash64("node"), F.col("cells")).cast("int")))
     every = F.sequence(F.lit(0), F.col("cells") - 1)
-    columns = ["band", "value", "row", "column", "node", "root", "signature"]
+    columns = ["band", "value", "row", "column", "node", "root", "signature", "shingles"]
     right = rows.withColumn("row", F.explode(every)).withColumn("column", F.col("cell")).select(columns).toDF(*columns)
-    left = (rows.where("root <> low").withColumn("column", F.explode(every))
+    left = (rows.where("root <> main").withColumn("column", F.explode(every))
             .withColumn("row", F.col("cell")).select(columns).toDF(*columns))
 
     def compare(few: pd.DataFrame, many: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(few) and len(many):
             signatures, roots = _matrix(many["signature"]), many["root"].to_numpy()
-            for node, root, own in zip(few["node"], few["root"], _matrix(few["signature"])):
+            names, others = many["node"].to_numpy(), _sets(many["shingles"])
+            for node, root, own, shingles in zip(
+                    few["node"], few["root"], _matrix(few["signature"]), _sets(few["shingles"])):
                 other = np.flatnonzero(roots != root)
                 near = other[_surviving(np.broadcast_to(own, (len(other), len(own))),
                                         signatures[other], similarity, miss)]
-                found += [(min(node, x), max(node, x)) for x in many["node"].iloc[near]]
+                if len(near):
+                    near = near[_linked(shingles, [others[i] for i in near], similarity)]
+                # One link to each other component connects as much as all of them.
+                found += {roots[i]: (min(node, names[i]), max(node, names[i])) for i in near}.values()
         return pd.DataFrame(found, columns=["a", "b"])
 
     keys = ["band", "value", "row", "column"]
@@ -190,11 +209,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8,
              .select("node", F.explode(F.array_distinct(F.array("first", "before"))).alias("other"))
              .select(*_ordered(F.col("node"), F.col("other"))).distinct())
     likely = stored(_likely(pairs, nodes, similarity, miss), "pairs")
-    links = stored(_confirmed(likely, docs, nodes, width, similarity), "links")
+    wanted = likely.select(F.explode(F.array("a", "b")).alias("node")).unionAll(
+        buckets.where("members > 3").select("node"))
+    sets = stored(_full_sets(wanted, docs, nodes, width), "shingles")
+    links = stored(_confirmed(likely, sets, similarity), "links")
     labels = connected_components(links)
-    rest = stored(_remaining(buckets, labels, nodes, similarity, miss), "pairs")
-    if not rest.isEmpty():
-        more = _confirmed(rest, docs, nodes, width, similarity)
+    more = stored(_remaining(buckets, labels, nodes, sets, similarity, miss), "links")
+    if not more.isEmpty():
         labels = connected_components(links.unionAll(more))
     ids = nodes.select("node", "doc_id")
     least = labels.join(ids, "node").groupBy("root").agg(F.min("doc_id").alias("component_id"))
