@@ -26,6 +26,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.llm.common import small_batches
+
 # How the rank files split a text before any merge.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _REMEMBERED = 200_000  # encoded pre-tokens kept per Python worker
@@ -144,6 +146,7 @@ class ByteBPE:
 
 def encode_texts(docs: DataFrame, bpe: ByteBPE) -> DataFrame:
     """``docs`` with ``ids``, the token ids of the whole text."""
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(bpe)
 
     @F.pandas_udf("array<int>")
@@ -162,6 +165,7 @@ def encode_texts(docs: DataFrame, bpe: ByteBPE) -> DataFrame:
 
 def decode_ids(encoded: DataFrame, bpe: ByteBPE) -> DataFrame:
     """``encoded`` with ``decoded``, the bytes that ``ids`` stand for."""
+    small_batches(encoded.sparkSession)
     shared = encoded.sparkSession.sparkContext.broadcast(bpe)
 
     @F.pandas_udf("binary")

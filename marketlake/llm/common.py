@@ -23,6 +23,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_batches(spark: SparkSession, rows: int = 500) -> None:
+    """Hand whole texts to Python in batches of at most ``rows``, for this session."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= rows:
+        spark.conf.set(setting, rows)
+
+
 def text_key(text: str = "text") -> Column:
     """Tells apart rows that share a ``doc_id``; NULL and empty texts are equal."""
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
