@@ -30,7 +30,6 @@ KINDS = ("email", "ip", "card", "phone", "term")
 _IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 _WORD = r"(?<=[^\p{L}])\p{L}{5,}+(?=[^\p{L}])"
 _NEAR = 64  # characters on either side of an entity
-_FILTER = 1 << 17  # hash values in the filter of words worth counting
 
 
 def _digits(value: Column) -> Column:
@@ -72,7 +71,7 @@ def _with_surroundings(entity: Column, padded: Column) -> Column:
         F.array(F.struct((start - 1).alias("at"), F.substring(
                     padded, start + 1, entity["start"] + 2 - start).alias("near")),
                 F.struct(entity["end"].alias("at"), F.substring(
-                    padded, entity["end"] + 2 - 0, F.lit(_NEAR)).alias("near"))).alias("sides"))
+                    padded, entity["end"] + 2, F.lit(_NEAR)).alias("near"))).alias("sides"))
 
 
 def _revealing_words(docs: DataFrame, words: DataFrame, generalise: float, remove: float) -> DataFrame:
@@ -80,14 +79,9 @@ def _revealing_words(docs: DataFrame, words: DataFrame, generalise: float, remov
     near = (words.groupBy("entity", "word", "key").agg(F.count_distinct("doc_id").alias("rows"))
             .groupBy("entity", "word").agg(F.sum("rows").alias("together"),
                                           F.count(F.lit(1)).alias("texts")).where("texts > 1"))
-    near = stored(near, "near")
-    bucket = F.pmod(F.xxhash64("word"), F.lit(_FILTER))
-    # At most one row per hash value, so its size is bounded; a full filter only saves less.
-    worth = F.broadcast(near.select(bucket.alias("bucket")).distinct())
-    every = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(
+    holding = (docs.select(F.explode(F.array_distinct(F.regexp_extract_all(
         F.lower(F.coalesce("text", F.lit(""))), F.lit(r"\p{L}{5,}+"), F.lit(0)))).alias("word"))
-    holding = (every.join(worth, bucket == F.col("bucket"), "left_semi").groupBy("word")
-               .agg(F.count(F.lit(1)).alias("holding")))
+        .groupBy("word").agg(F.count(F.lit(1)).alias("holding")))
     entities = words.groupBy("entity").agg(F.count_distinct("doc_id", "key").alias("mentions"))
     total = max(docs.count(), 2)
     share = F.least(F.col("mentions") / total, F.lit(1 - 1 / total))
