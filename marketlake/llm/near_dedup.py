@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from marketlake.llm.common import stored, text_key
+from marketlake.llm.common import small_batches, stored, text_key
 from marketlake.llm.components import connected_components
 from marketlake.llm.shingles import permutations, shingle_set, signature
 
@@ -200,6 +200,7 @@ def _remaining(buckets: DataFrame, labels: DataFrame, nodes: DataFrame, sets: Da
 def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8,
                     miss: float = 1e-5) -> DataFrame:
     """One row per document: doc_id, key, n_shingles, component_id, kept."""
+    small_batches(docs.sparkSession)
     signed = stored(_signed(docs, width), "signatures")
     nodes = stored(signed.where("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.min(F.struct("doc_id", "key")).alias("sample"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-_MAX_WORDS = 1_000_000  # remembered word hashes per Python worker
+_MAX_WORDS = 200_000  # remembered word hashes per Python worker
 
 
 class _WordHashes(dict):
