@@ -68,8 +68,7 @@ def top_sellers(fact_items: DataFrame, seller_dim: DataFrame, n: int = 10) -> Da
     ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.desc("revenue"), "seller_id")))
     states = seller_dim.select("seller_id", "state")
-    # The ranked side holds at most n rows, so it is the one shipped to every task.
-    return (states.join(F.broadcast(ranked), "seller_id", "right")
+    return (ranked.join(states, "seller_id", "left")
             .select(F.col("rank").cast("int"), "seller_id", "state", "revenue", "order_count",
                     "item_count"))
 

@@ -29,6 +29,12 @@ def _versions(spark: SparkSession, table: str) -> list[int]:
     return sorted(int(name.split("=", 1)[1]) for name, _ in entries if name.startswith("v="))
 
 
+def next_version(spark: SparkSession, table: str) -> int:
+    """One more than the latest committed version; 0 for a new table."""
+    known = _versions(spark, table)
+    return known[-1] + 1 if known else 0
+
+
 def version_path(table: str, version: int) -> str:
     return f"{table.rstrip('/')}/v={version:0{VERSION_DIGITS}d}"
 
@@ -57,8 +63,7 @@ def merge_orders(spark: SparkSession, table: str, batch: DataFrame,
     order, gives the same table.
     """
     if version is None:
-        known = _versions(spark, table)
-        version = (known[-1] + 1) if known else 0
+        version = next_version(spark, table)
     current = read_current(spark, table, before=version)
     rows = batch.select(*ORDER_COLUMNS)
     if current is not None:

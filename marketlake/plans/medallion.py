@@ -3,7 +3,7 @@
 Run from the command line with a raw directory (one folder of CSV files per
 table) and a storage root::
 
-    spark-submit -m marketlake.plans.medallion --raw /landing --root hdfs:///lake
+    python -m marketlake.plans.medallion --raw /landing --root hdfs:///lake
 
 Every layer is written with overwrite semantics from the layer below, so a
 rerun over the same files gives the same tables and the same audit.

@@ -26,7 +26,8 @@ def register_tables(spark: SparkSession, layer_dir: str, database: str | None =
     (in ``database`` if given) pointing at the files, so any session of the
     application and any SQL client of the catalog can query it. Repeating the
     call refreshes the tables; partitioned tables have their partitions
-    recovered so every partition is visible. Returns ``table_name, rows``.
+    recovered so every partition is visible. A managed table of the same name is
+    left as it is and raises an error. Returns ``table_name, rows``.
     """
     wanted = set(only) if only is not None else None
     if database:
@@ -37,6 +38,9 @@ def register_tables(spark: SparkSession, layer_dir: str, database: str | None =
             continue
         full = f"{database}.{name}" if database else name
         if spark.catalog.tableExists(full):
+            if spark.catalog.getTable(full).tableType == "MANAGED":
+                raise ValueError(f"table {full} owns its data and would lose it; "
+                                 "register into another database")
             spark.sql(f"DROP TABLE {_quoted(full)}")
         spark.catalog.createTable(full, path=location, source="parquet")
         if any(c.isPartition for c in spark.catalog.listColumns(full)):

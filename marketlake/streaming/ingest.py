@@ -32,6 +32,8 @@ def ingest_new_files(spark: SparkSession, landing_dir: str, bronze_table: str,
               .option("columnNameOfCorruptRecord", CORRUPT)
               .option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False)
+              # Without it, files a week older than the newest are skipped, and forgotten.
+              .option("maxFileAge", "36500d")
               .option("pathGlobFilter", glob))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

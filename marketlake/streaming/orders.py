@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.plans.current_orders import merge_orders, read_current, write_version
+from marketlake.plans.current_orders import merge_orders, next_version, read_current, write_version
 from marketlake.streaming.control import run_until
 
 DAY_COUNTS = "day date, order_count bigint"
@@ -15,13 +15,13 @@ def stream_current_orders(spark: SparkSession, feed: DataFrame, table: str, chec
                           stop_after_batches: int | None = None) -> DataFrame | None:
     """Keep ``table`` (see ``marketlake.plans.current_orders``) current from a stream of versions.
 
-    Each micro-batch is merged into the stored table as version ``batch_id``:
-    a late version older than the stored one changes nothing, and a batch
-    replayed after a failure rewrites the same version. Returns the current
+    Each micro-batch is merged into the stored table as its next version,
+    whatever wrote the ones before: a late version older than the stored one
+    changes nothing, and neither does a batch replayed after a failure. Returns the current
     table after the run.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_orders(batch.sparkSession, table, batch, version=batch_id)
+        merge_orders(batch.sparkSession, table, batch)
 
     query = (feed.writeStream.foreachBatch(merge)
              .option("checkpointLocation", checkpoint)
@@ -37,16 +37,16 @@ def stream_daily_orders(spark: SparkSession, feed: DataFrame, table: str, checkp
     State keeps each (order, day) seen, so versions and copies count once and
     no row is dropped for lateness (no watermark). The per-day counts are a
     bounded table (one row per calendar day) written whole after each batch as
-    version ``batch_id`` of ``table``; readers take the latest committed
+    the next version of ``table``; readers take the latest committed
     version, so a batch cut short by a stop or a lost executor is never read
-    and its replay rewrites the same version.
+    and its replay writes the same counts.
     """
     days = (feed.select("order_id", F.to_date("purchased_at").alias("day"))
             .dropDuplicates(["order_id", "day"])
             .groupBy("day").agg(F.count(F.lit(1)).alias("order_count")))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch.sparkSession, table, batch, batch_id)
+        write_version(batch.sparkSession, table, batch, next_version(batch.sparkSession, table))
 
     query = (days.writeStream.outputMode("complete").foreachBatch(store)
              .option("checkpointLocation", checkpoint)
