@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 def _accent_table() -> tuple[str, str]:
     """Accented Latin letters and their base letters, derived from Unicode.
 
-    Every letter in Latin-1 Supplement and Latin Extended-A/B whose canonical
+    Every letter in Latin-1 Supplement and the Latin Extended blocks whose canonical
     decomposition is an ASCII letter plus combining marks (so 'ã' -> 'a',
     'ç' -> 'c', 'Ê' -> 'E').
     """
     accented, base = [], []
-    for code in range(0x00C0, 0x0250):
+    for code in (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)):
         ch = chr(code)
         decomposed = unicodedata.normalize("NFD", ch)
         first = decomposed[0]
@@ -35,6 +35,11 @@ def _accent_table() -> tuple[str, str]:
 ACCENTED, UNACCENTED = _accent_table()
 
 
+def trim_white(col: Column) -> Column:
+    """Text without white space of any kind (tabs, non-breaking spaces) at its ends."""
+    return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
+
+
 def blank_to_null(col: Column) -> Column:
     """NULL where the text is empty."""
     return F.when(col != "", col)
@@ -42,7 +47,7 @@ def blank_to_null(col: Column) -> Column:
 
 def std_zip(col: Column | str) -> Column:
     """Trimmed ZIP; blank is NULL; 1-4 digits are left-padded with zeros to 5."""
-    z = F.trim(F.col(col) if isinstance(col, str) else col)
+    z = trim_white(F.col(col) if isinstance(col, str) else col)
     return F.when(z == "", F.lit(None).cast("string")).when(
         z.rlike("^[0-9]{1,4}$"), F.lpad(z, 5, "0")).otherwise(z)
 
@@ -50,12 +55,13 @@ def std_zip(col: Column | str) -> Column:
 def std_city(col: Column | str) -> Column:
     """Trimmed, single-spaced, lower-case city without accents; blank is NULL."""
     c = F.col(col) if isinstance(col, str) else col
-    c = F.trim(F.regexp_replace(c, r"\s+", " "))
+    c = F.trim(F.regexp_replace(c, r"(?U)\s+", " "))
     c = F.translate(F.lower(c), ACCENTED, UNACCENTED)
-    return blank_to_null(c)
+    # Accents written as marks of their own, after their letter.
+    return blank_to_null(F.regexp_replace(c, r"\p{InCombiningDiacriticalMarks}+", ""))
 
 
 def std_state(col: Column | str) -> Column:
     """Trimmed upper-case state code; blank is NULL."""
-    s = F.upper(F.trim(F.col(col) if isinstance(col, str) else col))
+    s = F.upper(trim_white(F.col(col) if isinstance(col, str) else col))
     return blank_to_null(s)

@@ -14,6 +14,7 @@ from marketlake.model import Marketplace
 from marketlake.operators import answers, approx, cleaning, enrich, quality
 from marketlake.functions.places import std_city, std_state, std_zip
 from marketlake.functions.dates import month_start
+from marketlake.plans.gold import write_fact
 from marketlake.session import fresh_dir
 from marketlake.sources import catalog, parquet
 from marketlake.sources.tables import MARKET_TABLES
@@ -23,6 +24,23 @@ def _m(spark: SparkSession, root: str) -> Marketplace:
     return Marketplace.from_root(spark, root)
 
 
+def _stored_fact(spark: SparkSession, name: str, fact: DataFrame) -> DataFrame:
+    """``fact`` written by purchase month and read back."""
+    target = fresh_dir(spark, name)
+    write_fact(fact, target)
+    return spark.read.schema(fact.schema).parquet(target).select(fact.columns)
+
+
+def _stored_checked(spark: SparkSession, name: str, checked: DataFrame) -> DataFrame:
+    """Rows with ``failed_rules``, written as ``layer=silver`` and ``layer=quarantine`` in one
+    pass and read back."""
+    rows = checked.withColumn("layer", F.when(F.size("failed_rules") == 0, "silver")
+                              .otherwise("quarantine"))
+    target = fresh_dir(spark, name)
+    parquet.parquet_sink(rows, target, partition_by=["layer"])
+    return spark.read.schema(rows.schema).parquet(target).select(checked.columns)
+
+
 # Cleaning -----------------------------------------------------------------
 def standardize_places(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct raw (zip, city, state) of buyers, sellers and geolocation with its
@@ -56,11 +74,14 @@ def silver_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_order_items(spark: SparkSession, root: str) -> DataFrame:
-    return _m(spark, root).items_checked
+    """Distinct items with the rules each breaks, accepted and quarantined rows stored apart."""
+    return _stored_checked(spark, "order_items", _m(spark, root).items_checked)
 
 
 def silver_geolocation(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.silver_geolocation(_m(spark, root).read("geolocation"))
+    """Distinct possible points; impossible ones are stored apart with the rules they break."""
+    checked = cleaning.dedup_exact(cleaning.geolocation_checked(_m(spark, root).read("geolocation")))
+    return cleaning.accepted(_stored_checked(spark, "geolocation", checked))
 
 
 # Enrichment ---------------------------------------------------------------
@@ -104,19 +125,19 @@ def dim_payment_type(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_order_items(spark: SparkSession, root: str) -> DataFrame:
-    return _m(spark, root).fact_order_items
+    return _stored_fact(spark, "fact_order_items", _m(spark, root).fact_order_items)
 
 
 def fact_orders(spark: SparkSession, root: str) -> DataFrame:
-    return _m(spark, root).fact_orders
+    return _stored_fact(spark, "fact_orders", _m(spark, root).fact_orders)
 
 
 def fact_payments(spark: SparkSession, root: str) -> DataFrame:
-    return _m(spark, root).fact_payments
+    return _stored_fact(spark, "fact_payments", _m(spark, root).fact_payments)
 
 
 def fact_reviews(spark: SparkSession, root: str) -> DataFrame:
-    return _m(spark, root).fact_reviews
+    return _stored_fact(spark, "fact_reviews", _m(spark, root).fact_reviews)
 
 
 def order_rollup(spark: SparkSession, root: str) -> DataFrame:

@@ -111,14 +111,17 @@ class Marketplace:
     def fact_order_items(self) -> DataFrame:
         return star.fact_order_items(self.items, self.orders)
 
+    @cached_property
+    def valid_payments(self) -> DataFrame:
+        return self.payments.where("payment_value >= 0")
+
     @cached_property
     def order_rollup(self) -> DataFrame:
-        return star.order_rollup(self.orders, self.items,
-                                 self.payments.where("payment_value >= 0"))
+        return star.order_rollup(self.orders, self.items, self.valid_payments)
 
     @cached_property
     def fact_orders(self) -> DataFrame:
-        return star.fact_orders(self.orders, self.order_rollup)
+        return star.fact_orders(self.orders, self.items, self.valid_payments)
 
     @cached_property
     def fact_payments(self) -> DataFrame:

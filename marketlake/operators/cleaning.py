@@ -163,16 +163,15 @@ def latest_reviews(order_reviews: DataFrame) -> DataFrame:
 def unique_buyers(buyers: DataFrame) -> DataFrame:
     """One standardized row per ``customer_id``.
 
-    Copies collapse. A buyer id listed more than once keeps its least non-NULL
-    ``customer_entity_id`` (a NULL entity means unknown, not another person)
-    and its least place. Both are grouped ``min`` values, combined map-side.
+    Copies collapse. A buyer id listed more than once keeps its least row, those
+    with a ``customer_entity_id`` first (a NULL entity means unknown, not another
+    person).
     """
     std = standardize_places(buyers.select("customer_id", "customer_entity_id", "zip_code",
                                            "city", "state"))
-    return (std.groupBy("customer_id")
-            .agg(F.min("customer_entity_id").alias("customer_entity_id"),
-                 F.min(F.struct("zip_code", "city", "state")).alias("_place"))
-            .select("customer_id", "customer_entity_id", "_place.*"))
+    return dedup_by_key(
+        std.withColumn("_unknown", F.col("customer_entity_id").isNull()), ["customer_id"],
+        ["_unknown", "customer_entity_id", "zip_code", "city", "state"], keep="first").drop("_unknown")
 
 
 def unique_sellers(sellers: DataFrame) -> DataFrame:
@@ -220,11 +219,6 @@ def geolocation_checked(geolocation: DataFrame) -> DataFrame:
         ("lng_out_of_range", ~F.col("lng").between(-180, 180))))
 
 
-def silver_geolocation(geolocation: DataFrame) -> DataFrame:
-    """Distinct standardized points with possible coordinates."""
-    return dedup_exact(accepted(geolocation_checked(geolocation)))
-
-
 def distinct_payments(order_payments: DataFrame) -> DataFrame:
     """Distinct payment rows with the value as decimal(12,2)."""
     return (dedup_exact(order_payments.select("order_id", "payment_seq", "payment_type",

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.places import std_zip
 from marketlake.operators.cleaning import dedup_exact
-from marketlake.operators.joins import broadcast_if_small
 
 UNKNOWN = "unknown"
 
@@ -16,13 +15,11 @@ def with_category(products: DataFrame, category_names: DataFrame) -> DataFrame:
     """Add the display ``category`` to product rows carrying ``category_pt``.
 
     ``category`` is the English name of ``category_pt``, else ``category_pt``
-    itself, else 'unknown'. The name table is a small lookup and is broadcast
-    once its size is checked; products are never dropped (left join), and a
+    itself, else 'unknown'. Products are never dropped (left join), and a
     Portuguese name listed twice keeps its least English name, so no product
     is doubled.
     """
-    names = broadcast_if_small(category_names.groupBy("category_pt")
-                               .agg(F.min("category_en").alias("category_en")))
+    names = category_names.groupBy("category_pt").agg(F.min("category_en").alias("category_en"))
     return (products.join(names, "category_pt", "left")
             .withColumn("category", F.coalesce("category_en", "category_pt", F.lit(UNKNOWN)))
             .drop("category_en"))

@@ -53,12 +53,10 @@ std_buyers AS (
   FROM buyers
 ),
 s_buyers AS (
-  SELECT b.customer_id, e.customer_entity_id, b.zip_code, b.city, b.state
-  FROM (SELECT DISTINCT ON (customer_id) customer_id, zip_code, city, state
-        FROM std_buyers
-        ORDER BY customer_id, zip_code NULLS FIRST, city NULLS FIRST, state NULLS FIRST) AS b
-  JOIN (SELECT customer_id, min(customer_entity_id) AS customer_entity_id
-        FROM std_buyers GROUP BY customer_id) AS e ON b.customer_id = e.customer_id
+  SELECT DISTINCT ON (customer_id) customer_id, customer_entity_id, zip_code, city, state
+  FROM std_buyers
+  ORDER BY customer_id, customer_entity_id NULLS LAST, zip_code NULLS FIRST, city NULLS FIRST,
+           state NULLS FIRST
 ),
 s_canonical AS (
   SELECT b.customer_id, b.customer_entity_id,

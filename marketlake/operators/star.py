@@ -31,8 +31,8 @@ def fact_order_items(items: DataFrame, orders: DataFrame) -> DataFrame:
             .join(order_context(orders), "order_id", "inner"))
 
 
-def order_rollup(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
-    """Per current order: item count, revenue, freight, payment count, amount paid.
+def with_order_sums(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """``orders`` with item count, revenue, freight, payment count and amount paid.
 
     Items and payments are summed per order separately, then left-joined, so
     two items and two payments give the revenue of two items. Absent children
@@ -46,10 +46,9 @@ def order_rollup(orders: DataFrame, items: DataFrame, payments: DataFrame) -> Da
     per_payments = payments.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("payment_count"),
         F.sum("payment_value").cast(MONEY_SUM).alias("paid"))
-    return (orders.select("order_id")
-            .join(per_items, "order_id", "left")
+    return (orders.join(per_items, "order_id", "left")
             .join(per_payments, "order_id", "left")
-            .select("order_id",
+            .select(*orders.columns,
                     F.coalesce("item_count", F.lit(0).cast("bigint")).alias("item_count"),
                     F.coalesce("revenue", zero).alias("revenue"),
                     F.coalesce("freight", zero).alias("freight"),
@@ -57,21 +56,26 @@ def order_rollup(orders: DataFrame, items: DataFrame, payments: DataFrame) -> Da
                     F.coalesce("paid", zero).alias("paid")))
 
 
+def order_rollup(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per current order: item count, revenue, freight, payment count, amount paid."""
+    return with_order_sums(orders.select("order_id"), items, payments)
+
+
 def delivery_seconds() -> F.Column:
     """Seconds from purchase to delivery for delivered orders with a sound date."""
     ok = (F.col("status") == "delivered") & (F.col("delivered_at") >= F.col("purchased_at"))
     return F.when(ok, seconds_between("purchased_at", "delivered_at"))
 
 
-def fact_orders(orders: DataFrame, rollup: DataFrame) -> DataFrame:
-    """One row per current order: lifecycle times, delivery seconds, rollup measures."""
+def fact_orders(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """One row per current order: lifecycle times, delivery seconds, item and payment sums."""
     base = orders.select(
         "order_id", "customer_id", "status",
         F.to_date("purchased_at").alias("purchase_date"),
         month_start("purchased_at").alias("purchase_month"),
         "purchased_at", "delivered_at", "estimated_at",
         delivery_seconds().alias("delivery_seconds"))
-    return base.join(rollup, "order_id", "inner")
+    return with_order_sums(base, items, payments)
 
 
 def fact_payments(payments: DataFrame, orders: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 """Gold: the star schema and the business answers, stored.
 
 Facts are written partitioned by purchase month (month filters prune whole
-directories) after a range repartition on (month, order_id), which splits a
-busy month over several tasks and keeps few files per month. The answers are
+directories); a busy month is split over several tasks by its size. The answers are
 computed from the stored facts and dimensions, so their lineage starts at
 Gold and never repeats the cleaning work.
 """
@@ -52,13 +51,11 @@ class SilverMarketplace(Marketplace):
                                           "city", "state")
 
 
-
 def write_fact(df: DataFrame, path: str, dynamic: bool = False) -> None:
-    """Store a fact partitioned by purchase month, a few balanced files per month."""
-    spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parquet_sink(df.repartitionByRange(n, MONTH, "order_id"), path, partition_by=[MONTH],
-                 dynamic=dynamic)
+    """Store a fact partitioned by purchase month; without rows, an empty readable table."""
+    parquet_sink(df, path, partition_by=[MONTH], dynamic=dynamic)
+    if df.sparkSession.read.schema(df.schema).parquet(path).isEmpty():
+        parquet_sink(df.limit(0), path)
 
 
 def gold_reader(spark: SparkSession, root: str) -> TableReader:

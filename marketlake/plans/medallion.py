@@ -5,6 +5,11 @@ table) and a storage root::
 
     python -m marketlake.plans.medallion --raw /landing --root hdfs:///lake
 
+Exports in one flat folder, or with other column names, are described by table in
+a JSON file given as ``--layout``; our column names come first::
+
+    {"buyers": {"files": "customers*.csv", "columns": {"customer_id": "id"}}}
+
 Every layer is written with overwrite semantics from the layer below, so a
 rerun over the same files gives the same tables and the same audit.
 """
@@ -12,6 +17,8 @@ rerun over the same files gives the same tables and the same audit.
 from __future__ import annotations
 
 import argparse
+import json
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,13 +34,18 @@ from marketlake.sources.tables import parquet_tables
 LAYERS = ("bronze", "silver", "gold")
 
 
-def run_medallion(spark: SparkSession, raw_dir: str, root: str) -> DataFrame:
+def run_medallion(spark: SparkSession, raw_dir: str, root: str,
+                  layout: Mapping[str, Mapping] | None = None) -> DataFrame:
     """Bronze, Silver, Gold, then register each layer as a database of tables.
 
+    ``layout`` holds, by table, ``files`` and ``columns`` as in the module's example.
     Returns (and stores as ``audit/medallion``) one row per layer and table:
     ``layer, table_name, rows_in, rows_out, quarantined, duplicates``.
     """
-    bronze = land_bronze(spark, raw_dir, root)
+    layout = layout or {}
+    bronze = land_bronze(spark, raw_dir, root,
+                         renames={t: part["columns"] for t, part in layout.items() if "columns" in part},
+                         files={t: part["files"] for t, part in layout.items() if "files" in part})
     parquet_sink(bronze, table_dir(root, "audit", "bronze"))
     silver = build_silver(spark, parquet_tables(spark, layer_dir(root, "bronze"), ""), root)
     gold = build_gold(spark, parquet_tables(spark, layer_dir(root, "silver"), ""), root)
@@ -58,10 +70,15 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--raw", required=True, help="landing folder, one sub-folder per table")
     parser.add_argument("--root", required=True, help="storage root for the layers")
+    parser.add_argument("--layout", help="JSON file with other file patterns and column names")
     args = parser.parse_args(argv)
+    layout = None
+    if args.layout:
+        with open(args.layout, encoding="utf-8") as source:
+            layout = json.load(source)
     from marketlake.session import build_session
     spark = build_session("marketlake-medallion")
-    run_medallion(spark, args.raw, args.root).orderBy("layer", "table_name").show(60, False)
+    run_medallion(spark, args.raw, args.root, layout).orderBy("layer", "table_name").show(60, False)
 
 
 if __name__ == "__main__":

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.dates import month_start
@@ -44,17 +44,18 @@ def refresh_months(spark: SparkSession, silver: TableReader, root: str,
     months = sorted(set(months))
     m = SilverMarketplace(silver)
     wanted = [F.lit(x).cast("date") for x in months]
-    for name in FACTS:
+    for name in FACTS if months else ():
         path = table_dir(root, "gold", name)
         fresh = getattr(m, name).where(F.col(MONTH).isin(*wanted))
-        write_fact(fresh, path, dynamic=True)
+        rows = Observation()  # per month, counted while the rows are written
+        write_fact(fresh.observe(rows, *[F.count_if(F.col(MONTH) == day).alias(month)
+                                         for month, day in zip(months, wanted)]), path, dynamic=True)
         present = {str(r[MONTH]) for r in
                    spark.read.parquet(path).where(F.col(MONTH).isin(*wanted))
                    .select(MONTH).distinct().collect()}
-        have_rows = {str(r[MONTH]) for r in fresh.select(MONTH).distinct().collect()}
         empty = fresh.drop(MONTH).limit(0)
         for month in months:
-            if month in present and month not in have_rows:
+            if month in present and not rows.get[month]:
                 empty.write.mode("overwrite").parquet(f"{path}/{MONTH}={month}")
     write_dimensions_and_bridge(spark, m, root)
     write_answers(spark, root)

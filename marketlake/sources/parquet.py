@@ -5,15 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def parquet_sink(df: DataFrame, uri: str, partition_by: Sequence[str] = (),
                  mode: str = "overwrite", dynamic: bool = False) -> None:
     """Write ``df`` as Parquet, optionally partitioned.
 
+    Rows of a partition are brought together first, in tasks that adaptive
+    execution sizes by their bytes: few files for a small partition, several
+    tasks for a large one.
     ``dynamic`` replaces only the partitions present in ``df`` and leaves the
     others as they are (used to refresh single months).
     """
+    if partition_by:
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     writer = df.write.mode(mode)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.sources.csv import CORRUPT, SOURCE_FILE
+from marketlake.sources.csv import CORRUPT, READ_OPTIONS, SOURCE_FILE, text_columns, text_schema
 from marketlake.streaming.control import run_until
 
 
@@ -20,25 +20,18 @@ def ingest_new_files(spark: SparkSession, landing_dir: str, bronze_table: str,
     sink's commit log makes each batch land exactly once, so a run stopped
     midway (``stop_after_batches`` simulates that) or repeated neither skips
     nor repeats a file. A file edited in place keeps its name and is not read
-    again. Rows keep every column as text plus ``source_file``; a record that
+    again. A file with another header stops the run. Rows keep every column as text plus ``source_file``; a record that
     does not fit the header is kept with its raw text in ``corrupt_record``.
     Returns the streaming query after it stopped.
     """
-    schema = ", ".join(f"`{c}` string" for c in columns) + f", `{CORRUPT}` string"
-    reader = (spark.readStream.schema(schema)
-              .option("header", True)
-              .option("escape", '"')
-              .option("mode", "PERMISSIVE")
-              .option("columnNameOfCorruptRecord", CORRUPT)
-              .option("ignoreLeadingWhiteSpace", False)
-              .option("ignoreTrailingWhiteSpace", False)
+    reader = (spark.readStream.schema(text_schema(columns)).options(**READ_OPTIONS)
               # Without it, files a week older than the newest are skipped, and forgotten.
               .option("maxFileAge", "36500d")
               .option("pathGlobFilter", glob))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     rows = reader.csv(landing_dir).select(
-        *columns, F.col("_metadata.file_name").alias(SOURCE_FILE), CORRUPT)
+        *text_columns(columns, {}), F.col("_metadata.file_name").alias(SOURCE_FILE), CORRUPT)
     query = (rows.writeStream.format("parquet")
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)

@@ -6,12 +6,20 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from marketlake.operators.cleaning import standardize_places, unique_buyers
 from marketlake.operators.quality import duplicate_report, reconcile_payments
+from marketlake.plans.bronze import land_bronze
 from marketlake.plans.current_orders import ORDER_COLUMNS, merge_orders, read_current
+from marketlake.plans.gold import build_gold, gold_reader
+from marketlake.plans.refresh import refresh_months
+from marketlake.plans.silver import build_silver, silver_rows, stage_table
 from marketlake.sources.catalog import register_tables
+from marketlake.sources.tables import parquet_tables
 from marketlake.streaming.ingest import ingest_new_files
 from marketlake.streaming.orders import stream_current_orders
+from tests.tables import buyer, item, make, order, payment, reader, review
 
 
 def test_files_with_old_timestamps_land_once(spark, scratch):
@@ -69,3 +77,67 @@ def test_orders_with_unpriced_items_are_reconciled(spark):
     paid = spark.createDataFrame([], "order_id string, payment_seq int, payment_type string, "
                                      "installments int, payment_value double")
     assert [tuple(r) for r in reconcile_payments(items, paid).collect()] == [("o", None, None, "no_items")]
+
+
+def test_streamed_files_are_checked_like_scanned_ones(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+
+    def land(name: str, text: str) -> None:
+        with open(f"{scratch}/in/{name}", "w") as out:
+            out.write(text)
+        ingest_new_files(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/progress", ["a", "b"])
+
+    land("good.csv", 'a,b\n1,""\n2,\n')
+    assert {(r.a, r.b) for r in spark.read.parquet(f"{scratch}/out").collect()} == {("1", ""), ("2", None)}
+    with pytest.raises(StreamingQueryException):
+        land("swapped.csv", "b,a\n1,2\n")
+
+
+def test_places_written_with_unusual_characters(spark):
+    # Accents as marks of their own, rare letters, tabs and non-breaking spaces.
+    rows = spark.createDataFrame([("\t1001 ", "São  ẽx ", " sp\t")],
+                                 "zip_code string, city string, state string")
+    assert tuple(standardize_places(rows).first()) == ("01001", "sao ex", "SP")
+
+
+def test_a_buyer_keeps_one_known_row(spark):
+    rows = make(spark, buyers=[("c", None, "00001", "a", "SP"), ("c", "e2", "00002", "b", "SP"),
+                               ("c", "e1", "00003", "c", "SP")])["buyers"]
+    staged = silver_rows(stage_table(rows, "buyers"), "buyers")
+    assert [tuple(r) for r in unique_buyers(rows).collect()] == [("c", "e1", "00003", "c", "SP")]
+    assert [tuple(r) for r in staged.collect()] == [("c", "e1", "00003", "c", "SP")]
+
+
+def test_silver_keeps_blank_statuses_and_zips(spark):
+    tables = make(spark, shop_orders=[order("o1", status=" ")],
+                  geolocation=[(" ", -23.5, -46.6, "x", "SP"), ("1", None, -46.6, "x", "SP")])
+    for name, rows in (("shop_orders", 1), ("geolocation", 2)):
+        assert silver_rows(stage_table(tables[name], name), name).count() == rows
+
+
+def test_flat_exports_with_other_names_and_line_breaks(spark, scratch):
+    os.makedirs(f"{scratch}/raw")
+    with open(f"{scratch}/raw/all_sellers.csv", "w") as out:
+        out.write('id,zip_code,city,state\ns1,1001,"sao\npaulo",SP\ns2,1002,x,SP\n')
+    got = land_bronze(spark, f"{scratch}/raw", f"{scratch}/lake", ["sellers"],
+                      {"sellers": {"seller_id": "id"}}, {"sellers": "all_sellers*.csv"})
+    assert [tuple(r) for r in got.collect()] == [("sellers", 1, 2, 0)]
+    landed = spark.read.parquet(f"{scratch}/lake/bronze/sellers").where("seller_id = 's1'")
+    assert landed.first().city == "sao\npaulo"
+
+
+def test_a_shop_without_reviews_until_later(spark, scratch):
+    tables = dict(shop_orders=[order("o1")], order_items=[item("o1", 1)],
+                  order_payments=[payment("o1", 1, 11.0)], buyers=[buyer("c1")],
+                  sellers=[("s1", "1001", "x", "SP")], products=[("p1", "x", 1, 1, 1, 1, 1, 1, 1)],
+                  geolocation=[("01001", -23.5, -46.6, "x", "SP")], category_names=[("x", "ex")])
+    empty, full = make(spark, order_reviews=[], **tables), make(
+        spark, order_reviews=[review("r1", "o1", 5)], **tables)
+    for name, rows in (("empty", empty), ("full", full)):
+        build_silver(spark, reader(rows), f"{scratch}/{name}")
+    gold = build_gold(spark, parquet_tables(spark, f"{scratch}/empty/silver", ""), f"{scratch}/lake")
+    assert {r.table_name: r.rows for r in gold.collect()}["fact_reviews"] == 0
+    refresh_months(spark, parquet_tables(spark, f"{scratch}/full/silver", ""), f"{scratch}/lake",
+                   ["2018-01-01"])
+    fact = gold_reader(spark, f"{scratch}/lake")("fact_reviews")
+    assert [(r.review_id, str(r.purchase_month)) for r in fact.collect()] == [("r1", "2018-01-01")]
