@@ -138,9 +138,9 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, recall: float = 0.9
     few = rows.select("v", "vec_id", F.row_number().over(same).alias("n")).where(F.col("n") <= k + 1)
     filed = few.groupBy("v").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
     filed = stored(filed.withColumn("leaf", leaf_of("v")), "leaves")
-    asked = (rows.where("asks").select("v").distinct().withColumn("query", F.xxhash64("v"))
-             .withColumn("leaf", F.explode(leaves_of("v"))))
-    asked = stored(asked, "visits")
+    # Equal queries are asked once, under their smallest id.
+    asking = stored(rows.where("asks").groupBy("v").agg(F.min("vec_id").alias("query")), "queries")
+    asked = stored(asking.withColumn("leaf", F.explode(leaves_of("v"))), "visits")
 
     # One row per leaf of the tree, whose size the sample bounds.
     blocks = F.broadcast(filed.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).alias("down"))
@@ -155,24 +155,24 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, recall: float = 0.9
 
     def compare(queries: pd.DataFrame, near: pd.DataFrame) -> pd.DataFrame:
         if not len(queries) or not len(near):
-            return pd.DataFrame(columns=["v", "ids", "score"])
+            return pd.DataFrame(columns=["query", "ids", "score"])
         matrix = _units(np.stack(near["v"].to_numpy()))
         out = []
-        for vector in queries["v"]:
+        for query, vector in zip(queries["query"], queries["v"]):
             score = matrix @ (vector / np.linalg.norm(vector))
             # One more than k, as the query's own vector may be among them; ties stay.
             least = np.partition(score, -min(k + 1, len(score)))[-min(k + 1, len(score))]
-            out += [(vector, near["ids"].iloc[i], score[i]) for i in np.flatnonzero(score >= least - 1e-12)]
-        return pd.DataFrame(out, columns=["v", "ids", "score"])
+            out += [(query, near["ids"].iloc[i], score[i]) for i in np.flatnonzero(score >= least - 1e-12)]
+        return pd.DataFrame(out, columns=["query", "ids", "score"])
 
     keys = ["leaf", "r", "c"]
     found = (dealt(asked, "c", "across", "r", "down").groupBy(keys)
              .cogroup(dealt(filed, "r", "down", "c", "across").groupBy(keys))
-             .applyInPandas(compare, "v array<double>, ids array<long>, score double"))
-    best = Window.partitionBy("v").orderBy(F.desc("score"), "vec_id")
-    of_vector = (found.select("v", F.explode("ids").alias("vec_id"), "score")
-                 .withColumn("n", F.row_number().over(best)).where(F.col("n") <= k + 1).drop("n"))
+             .applyInPandas(compare, "query long, ids array<long>, score double"))
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+    of_query = (found.select("query", F.explode("ids").alias("vec_id"), "score")
+                .withColumn("n", F.row_number().over(best)).where(F.col("n") <= k + 1).drop("n"))
     mine = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (rows.where("asks").select(F.col("vec_id").alias("query_id"), "v").join(of_vector, "v")
-            .where("vec_id <> query_id").withColumn("rank", F.row_number().over(mine))
+    return (rows.where("asks").select(F.col("vec_id").alias("query_id"), "v").join(asking, "v")
+            .join(of_query, "query").where("vec_id <> query_id").withColumn("rank", F.row_number().over(mine))
             .where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
