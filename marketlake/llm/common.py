@@ -30,6 +30,17 @@ def small_batches(spark: SparkSession, rows: int = 500) -> None:
         spark.conf.set(setting, rows)
 
 
+def packed(docs: DataFrame, *columns: Column) -> DataFrame:
+    """Whole rows as one column ``doc``, whose names then clash with none of ``columns``."""
+    return docs.select(F.struct("*").alias("doc"), *columns)
+
+
+def own_columns(docs: DataFrame, *added: str) -> list[Column]:
+    """The columns of ``docs`` taken out of ``doc``, but for those that a result adds anew."""
+    return [F.col("doc").getField(name).alias(name) for name in docs.columns
+            if name.lower() not in added]
+
+
 def text_key(text: str = "text") -> Column:
     """Tells apart rows that share a ``doc_id``; NULL and empty texts are equal."""
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from marketlake.llm.common import small_batches
+from marketlake.llm.common import own_columns, packed, small_batches
 
 # Families of the languages most common on the web, by ISO 639-1 code.
 FAMILIES = {
@@ -141,4 +141,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
             out.loc[part, "lang_pred"], out.loc[part, "score"] = languages, sure.astype(float)
         return out
 
-    return docs.withColumn("_found", predict("text")).select(*docs.columns, "_found.*")
+    return packed(docs, predict("text").alias("found")).select(
+        *own_columns(docs, "lang_pred", "score"), "found.*")

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from marketlake.llm.common import small_batches, stored, text_key
+from marketlake.llm.common import packed, small_batches, stored, text_key
 from marketlake.llm.components import connected_components
 from marketlake.llm.shingles import permutations, shingle_set, signature
 
@@ -231,6 +231,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8,
 def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
     """The documents with one of each group of near duplicates, in their own columns."""
     dropped = (near_duplicates(docs, width, similarity).where("not kept")
-               .select(F.col("doc_id").alias("_id"), F.col("key").alias("_key")).distinct())
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(F.col("_id"))
-                     & (text_key() == F.col("_key")), "left_anti")
+               .select("doc_id", "key").distinct())
+    rows = packed(docs, F.col("doc_id"), text_key().alias("key"))
+    return rows.join(dropped, rows["doc_id"].eqNullSafe(dropped["doc_id"])
+                     & (rows["key"] == dropped["key"]), "left_anti").select("doc.*")

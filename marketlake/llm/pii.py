@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import stored, text_key
+from marketlake.llm.common import own_columns, packed, stored, text_key
 from marketlake.llm.spans import find_spans, labelled
 
 # A match may start where the one before ended (\G) or where no such character precedes.
@@ -141,5 +141,6 @@ def sanitise(docs: DataFrame, found: DataFrame) -> DataFrame:
 
     clean = F.aggregate(F.array_sort("_found"), start, replace, lambda done: F.concat(
         F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text))))
-    return (docs.join(spans, docs["doc_id"].eqNullSafe(F.col("_id")) & (text_key() == F.col("_key")), "left")
-            .select(*docs.columns, clean.alias("sanitised")))
+    rows = packed(docs, F.col("doc_id"), text_key().alias("key"), "text")
+    return (rows.join(spans, rows["doc_id"].eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key")), "left")
+            .select(*own_columns(docs, "sanitised"), clean.alias("sanitised")))
