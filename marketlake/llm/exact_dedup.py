@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.llm.common import packed
+
 _IGNORED = r"[\x20\x09-\x0D]+"
 
 
@@ -57,10 +59,12 @@ def exact_duplicates(docs: DataFrame, salts: int = 16) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame, salts: int = 16) -> DataFrame:
     """The documents that stay, with their own columns."""
-    winners = _winners(docs, salts).select(
-        F.col("text_sha256").alias("_sha"), F.col("keep_id").alias("_keep"))
-    rows = docs.withColumn("_digest", F.sha2(normalised(F.col("text")), 256))
-    # Joined by digest and id together, the copies of a hot text are spread.
-    survivors = rows.join(winners, (F.col("_digest") == F.col("_sha"))
-                          & F.col("doc_id").eqNullSafe(F.col("_keep")), "left_semi")
-    return survivors.dropDuplicates(["_digest", "doc_id"]).select(docs.columns)
+    def key(doc_id: str) -> Column:
+        return F.coalesce(F.col(doc_id).cast("string"), F.lit("")).alias("id")
+
+    winners = _winners(docs, salts).select(F.col("text_sha256").alias("digest"), key("keep_id"))
+    rows = packed(docs, F.sha2(normalised(F.col("text")), 256).alias("digest"), key("doc_id"))
+    # Joined by digest and id together, the copies of a hot text are spread, and
+    # repeated rows already lie together: the texts are shuffled once for both.
+    keys = ["digest", "id"]
+    return rows.join(winners, keys, "left_semi").dropDuplicates(keys).select("doc.*")
