@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from marketlake.llm.common import stored, text_key
+from marketlake.llm.common import own_columns, packed, text_key
 
 MAX_SOURCES = 10_000  # sources are counted on the driver
 _CHUNK = 4096  # documents of a source numbered by one task, about
@@ -58,34 +58,31 @@ def schedule(slots: dict) -> dict:
 
 
 def _numbered(docs: DataFrame, by: str, total: int) -> DataFrame:
-    """Adds ``_n``, the number of a document within its source, in hash order."""
+    """Adds ``n``, the number of a document within its source, in hash order."""
     chunks = total // _CHUNK + 1
-    rows = docs.withColumns({
-        "_source": F.coalesce(F.concat(F.lit("="), F.col(by).cast("string")), F.lit("")),
-        "_order": F.xxhash64("doc_id", text_key())})
-    rows = rows.withColumn("_chunk", F.pmod("_order", F.lit(chunks)))
-    before = Window.partitionBy("_source").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    starts = rows.groupBy("_source", "_chunk").count().select(
-        "_source", "_chunk", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
-    within = Window.partitionBy("_source", "_chunk").orderBy("_order", "doc_id")
-    return (rows.withColumn("_n", F.row_number().over(within) - 1)
-            .join(starts, ["_source", "_chunk"])
-            .withColumn("_n", F.col("_n") + F.col("_start")))
-
-
-def mix_sources(docs: DataFrame, weights: dict | None = None, by: str = "source",
-                temperature: float = 0.7, block: int = 16, cycle: int = 1000) -> DataFrame:
-    """``docs`` with ``position`` (0, 1, 2 ... in mixed order) and ``epoch``.
-
-    ``weights`` maps every source to a positive number; without it a source
-    weighs its number of documents to the power ``temperature``.
-    """
+    # Rows that tie are equal, so a lost task numbers them as before when it runs again.
+    whole = F.xxhash64(*[docs[name] for name, kind in docs.dtypes if "map<" not in kind])
+    rows = packed(docs, F.coalesce(F.concat(F.lit("="), F.col(by).cast("string")), F.lit("")).alias("source"),
+                  F.xxhash64("doc_id", text_key()).alias("order"), whole.alias("whole"))
+    rows = rows.withColumn("chunk", F.pmod("order", F.lit(chunks)))
+    before = Window.partitionBy("source").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("source", "chunk").count().select(
+        "source", "chunk", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    within = Window.partitionBy("source", "chunk").orderBy("order", "whole")
+    return (rows.withColumn("n", F.row_number().over(within) - 1)
+            .join(starts, ["source", "chunk"])
+            .withColumn("n", F.col("n") + F.col("start")))
+
+
+def _placed(docs: DataFrame, weights: dict | None, by: str, temperature: float, block: int,
+            cycle: int) -> DataFrame:
+    """``doc`` (the whole row), ``position`` and ``epoch``."""
     counted = docs.groupBy(by).count().limit(MAX_SOURCES + 1).collect()
     if len(counted) > MAX_SOURCES:
         raise ValueError(f"{by} has more than {MAX_SOURCES} values")
     sizes = {row[0]: row["count"] for row in counted}
     if not sizes:
-        return docs.withColumns({"position": F.lit(0).cast("long"), "epoch": F.lit(0).cast("long")})
+        return packed(docs, F.lit(0).cast("long").alias("position"), F.lit(0).cast("long").alias("epoch"))
     weights = {s: weights[s] if weights else n**temperature for s, n in sizes.items()}
     slots = schedule(shares(weights, max(cycle, 20 * len(sizes))))
     length = sum(map(len, slots.values()))
@@ -101,20 +98,33 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, by: str = "source"
         plan.append(("" if source is None else f"={source}", size, blocks * block, slots[source]))
     # The plan holds one number per slot of the cycle, so it is small enough to broadcast.
     plan = F.broadcast(docs.sparkSession.createDataFrame(
-        plan, "_source string, _size long, _rows long, _slots array<int>"))
-    row = F.col("epoch") * F.col("_size") + F.col("_n")
+        plan, "source string, size long, rows long, slots array<int>"))
+    row = F.col("epoch") * F.col("size") + F.col("n")
     number = F.floor(row / block)
-    share = F.size("_slots")
+    share = F.size("slots")
     slot = (F.floor(number / share) * length
-            + F.element_at("_slots", (number % share + 1).cast("int")))
-    last = F.floor((F.col("_rows") - 1 - F.col("_n")) / F.col("_size"))
-    return (_numbered(docs, by, sum(sizes.values())).join(plan, "_source")
+            + F.element_at("slots", (number % share + 1).cast("int")))
+    last = F.floor((F.col("rows") - 1 - F.col("n")) / F.col("size"))
+    return (_numbered(docs, by, sum(sizes.values())).join(plan, "source")
             .withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), last)))
             .withColumn("position", slot * block + row % block)
-            .select(*docs.columns, "position", "epoch"))
+            .select("doc", "position", "epoch"))
+
+
+def mix_sources(docs: DataFrame, weights: dict | None = None, by: str = "source",
+                temperature: float = 0.7, block: int = 16, cycle: int = 1000) -> DataFrame:
+    """``docs`` with ``position`` (0, 1, 2 ... in mixed order) and ``epoch``.
+
+    ``weights`` maps every source to a positive number; without it a source
+    weighs its number of documents to the power ``temperature``. Columns of
+    ``docs`` with one of the new names are replaced.
+    """
+    return _placed(docs, weights, by, temperature, block, cycle).select(
+        *own_columns(docs, "position", "epoch"), "position", "epoch")
 
 
-def in_mixed_order(docs: DataFrame, **options) -> DataFrame:
+def in_mixed_order(docs: DataFrame, weights: dict | None = None, by: str = "source",
+                   temperature: float = 0.7, block: int = 16, cycle: int = 1000) -> DataFrame:
     """The mixed documents in their own columns, files and rows in mixed order."""
-    mixed = stored(mix_sources(docs, **options), "mixed")
-    return mixed.repartitionByRange("position").sortWithinPartitions("position").select(docs.columns)
+    return (_placed(docs, weights, by, temperature, block, cycle).repartitionByRange("position")
+            .sortWithinPartitions("position").select("doc.*"))
