@@ -1,13 +1,14 @@
 """Personal data in texts, with the words that give it away.
 
-Patterns find e-mail addresses, IP addresses, card and phone numbers. Words near
-them can reveal them even when they are masked. How strongly a word does is
-estimated from the whole corpus: with P(e) the share of documents that hold an
-entity and P(e | w) the share among the documents that hold the word, the word
-reveals the part 1 - log P(e | w) / log P(e) of the entity's information. Words
-above ``generalise`` are to be reduced to their first letter, those above
-``remove`` to be deleted. Only words that stand near the entity in two different
-texts count, so one text and its copies prove nothing.
+Patterns find e-mail addresses, IP addresses, card and phone numbers. Other words
+can reveal them even when they are masked. How strongly a word does is estimated
+from the whole corpus: with P(e) the share of documents that hold an entity and
+P(e | w) the share among the documents that hold the word, the word reveals the
+part 1 - log P(e | w) / log P(e) of the entity's information. Words above
+``generalise`` are to be reduced to their first letter, those above ``remove`` to
+be deleted, wherever they stand, also in texts without the entity. Only words that
+share two different texts with the entity count, so one text and its copies prove
+nothing. The parts of an e-mail address are no words.
 
 A NULL text counts as empty; rows repeated with the same id and text get the same
 spans. Spans are in code points, the end exclusive.
@@ -28,8 +29,9 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone", "term")
 _IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
-_WORD = r"(?<=[^\p{L}])\p{L}{5,}+(?=[^\p{L}])"
-_NEAR = 64  # characters on either side of an entity
+_WORD = r"\p{L}{5,}+"
+_PIECE = r"(?s).{1,1000}[\p{L}\p{M}]*+"  # of a long text, ending where a word ends
+_COMMON = 10_000  # a word in more than one of so many documents is common
 
 
 def _digits(value: Column) -> Column:
@@ -62,36 +64,65 @@ def _entities(text: Column) -> Column:
             _digits(s["value"])).between(9, 15)), "phone", 3))
 
 
-def _with_surroundings(entity: Column, padded: Column) -> Column:
-    """The entity with the text on both sides of it; ``padded`` has one space more in front."""
-    start = F.greatest(entity["start"] + 1 - _NEAR, F.lit(0))
-    return F.struct(
-        F.concat_ws(":", entity["kind"], F.when(entity["kind"] == "email", F.lower(entity["value"]))
-                    .otherwise(_digits(entity["value"]))).alias("entity"),
-        F.array(F.struct((start - 1).alias("at"), F.substring(
-                    padded, start + 1, entity["start"] + 2 - start).alias("near")),
-                F.struct(entity["end"].alias("at"), F.substring(
-                    padded, entity["end"] + 2, F.lit(_NEAR)).alias("near"))).alias("sides"))
-
-
-def _revealing_words(docs: DataFrame, words: DataFrame, generalise: float, remove: float) -> DataFrame:
-    """entity, word, action for the words that reveal an entity above the thresholds."""
-    near = (words.groupBy("entity", "word", "key").agg(F.count_distinct("doc_id").alias("rows"))
-            .groupBy("entity", "word").agg(F.sum("rows").alias("together"),
-                                          F.count(F.lit(1)).alias("texts")).where("texts > 1"))
-    holding = (docs.select(F.explode(F.array_distinct(F.regexp_extract_all(
-        F.lower(F.coalesce("text", F.lit(""))), F.lit(r"\p{L}{5,}+"), F.lit(0)))).alias("word"))
-        .groupBy("word").agg(F.count(F.lit(1)).alias("holding")))
-    entities = words.groupBy("entity").agg(F.count_distinct("doc_id", "key").alias("mentions"))
-    total = max(docs.count(), 2)
+def _name(entity: Column) -> Column:
+    """The same for every spelling of an entity."""
+    return F.concat_ws(":", entity["kind"], F.when(entity["kind"] == "email", F.lower(entity["value"]))
+                       .otherwise(_digits(entity["value"])))
+
+
+def _prose(text: Column) -> Column:
+    """The text with blanks in place of its e-mail addresses, as long as before."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+
+    def blank(done: Column, span: Column) -> Column:
+        before = F.substring(text, done["at"] + 1, span["start"] - done["at"])
+        return F.struct(span["end"].alias("at"), F.concat(done["parts"], F.array(
+            before, F.repeat(F.lit(" "), span["end"] - span["start"]))).alias("parts"))
+
+    return F.when(text.contains("@"), F.aggregate(
+        find_spans(text, EMAIL), start, blank, lambda done: F.concat(
+            F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text))))).otherwise(text)
+
+
+def _words(text: Column) -> Column:
+    """The different words of a text."""
+    return F.array_distinct(F.transform(
+        F.regexp_extract_all(_prose(text), F.lit(_WORD), F.lit(0)), F.lower))
+
+
+def _revealing_words(scanned: DataFrame, holding: DataFrame, total: int, generalise: float,
+                     remove: float) -> DataFrame:
+    """word, action for the words that reveal any entity above the thresholds."""
+    named = scanned.select("key", "words", F.explode(F.array_distinct(
+        F.transform("entities", _name))).alias("entity"))
+    # An entity of a single text shares no two texts with any word.
+    repeated = (named.groupBy("entity", "key").count().groupBy("entity")
+                .agg(F.sum("count").alias("mentions"), F.count(F.lit(1)).alias("texts"))
+                .where("texts > 1").drop("texts"))
+    shared = (named.join(repeated, "entity")
+              .select("entity", "mentions", "key", F.explode("words").alias("word"))
+              .groupBy("entity", "mentions", "word", "key").count()
+              .groupBy("entity", "mentions", "word")
+              .agg(F.sum("count").alias("together"), F.count(F.lit(1)).alias("texts")).where("texts > 1"))
     share = F.least(F.col("mentions") / total, F.lit(1 - 1 / total))
-    revealed = 1 - F.log(F.least(F.col("together") / F.col("holding"), F.lit(1.0))) / F.log(share)
-    return (near.join(holding, "word").join(entities, "entity")
-            .withColumn("revealed", revealed).where(F.col("revealed") >= generalise)
-            .select("entity", "word", F.when(F.col("revealed") >= remove, "remove")
+    revealed = 1 - F.log(F.col("together") / F.col("holding")) / F.log(share)
+    return (shared.join(holding, "word").groupBy("word").agg(F.max(revealed).alias("revealed"))
+            .where(F.col("revealed") >= generalise)
+            .select("word", F.when(F.col("revealed") >= remove, "remove")
                     .otherwise("generalise").alias("action")))
 
 
+def _occurrences(docs: DataFrame) -> DataFrame:
+    """doc_id, key, word, start, end of every word in every text."""
+    pieces = docs.select("doc_id", text_key().alias("key"), F.explode(find_spans(
+        _prose(F.coalesce("text", F.lit(""))), _PIECE)).alias("piece"))
+    return (pieces.select("doc_id", "key", F.col("piece.start").alias("at"),
+                          F.explode(find_spans(F.col("piece.value"), _WORD)).alias("w"))
+            .select("doc_id", "key", F.lower("w.value").alias("word"),
+                    (F.col("at") + F.col("w.start")).alias("start"),
+                    (F.col("at") + F.col("w.end")).alias("end")))
+
+
 def find_personal_data(docs: DataFrame, generalise: float = 0.9, remove: float = 0.97) -> DataFrame:
     """One row per document: doc_id, key and ``found``.
 
@@ -99,30 +130,26 @@ def find_personal_data(docs: DataFrame, generalise: float = 0.9, remove: float =
     a span of kind ``term`` is what to do with the word.
     """
     text = F.coalesce("text", F.lit(""))
-    scanned = docs.select("doc_id", text_key().alias("key"), _entities(text).alias("entities"),
-                          F.concat(F.lit(" "), text, F.lit(" ")).alias("padded"))
-    scanned = stored(scanned.select("doc_id", "key", "entities", F.transform(
-        "entities", lambda e: _with_surroundings(e, F.col("padded"))).alias("surroundings")), "entities")
-    words = (scanned.select("doc_id", "key", F.explode("surroundings").alias("s"))
-             .select("doc_id", "key", "s.entity", F.explode("s.sides").alias("side"))
-             .select("doc_id", "key", "entity", "side.at",
-                     F.explode(find_spans(F.col("side.near"), _WORD)).alias("w"))
-             .select("doc_id", "key", "entity", F.lower("w.value").alias("word"),
-                     (F.col("at") + F.col("w.start")).alias("start"),
-                     (F.col("at") + F.col("w.end")).alias("end")))
-    words = stored(words, "words")
-    revealing = _revealing_words(docs, words, generalise, remove)
+    scanned = docs.select("doc_id", "text", text_key().alias("key"), _entities(text).alias("entities"))
+    scanned = stored(scanned.select("doc_id", "key", "entities", F.when(
+        F.size("entities") > 0, _words(text)).alias("words")), "entities")
+    holding = stored(docs.select(F.explode(_words(text)).alias("word"))
+                     .groupBy("word").agg(F.count(F.lit(1)).alias("holding")), "words")
+    total = max(scanned.count(), 2)
+    revealing = stored(_revealing_words(scanned, holding, total, generalise, remove), "revealing")
+    # Most words of a text are common ones that reveal nothing; they need not be moved to be joined.
+    common = (holding.where(F.col("holding") > total / _COMMON).select("word")
+              .join(revealing, "word", "left_anti"))
     term = F.struct("start", F.lit(4).alias("order"), "end", F.lit("term").alias("kind"),
                     F.col("action").alias("value"))
-    terms = (words.join(revealing, ["entity", "word"]).groupBy("doc_id", "key")
+    terms = (_occurrences(docs).join(F.broadcast(common), "word", "left_anti")
+             .join(revealing, "word").groupBy("doc_id", "key")
              .agg(F.sort_array(F.collect_set(term)).alias("terms"))
              .toDF("_id", "_key", "terms"))
-    kept = F.filter("terms", lambda t: ~F.exists(
-        "entities", lambda e: (t["start"] < e["end"]) & (e["start"] < t["end"])))
     return (scanned.join(terms, scanned["doc_id"].eqNullSafe(F.col("_id"))
                          & (scanned["key"] == F.col("_key")), "left")
             .select("doc_id", "key", F.concat("entities", F.coalesce(
-                kept, F.slice("entities", 1, 0))).alias("found")))
+                "terms", F.slice("entities", 1, 0))).alias("found")))
 
 
 def sanitise(docs: DataFrame, found: DataFrame) -> DataFrame:
