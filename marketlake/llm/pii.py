@@ -8,7 +8,8 @@ part 1 - log P(e | w) / log P(e) of the entity's information. Words above
 ``generalise`` are to be reduced to their first letter, those above ``remove`` to
 be deleted, wherever they stand, also in texts without the entity. Only words that
 share two different texts with the entity count, so one text and its copies prove
-nothing. The parts of an e-mail address are no words.
+nothing. A word is a run of letters of any length; the parts of an e-mail address
+are no words. A word of one letter cannot be generalised and is removed.
 
 A NULL text counts as empty; rows repeated with the same id and text get the same
 spans. Spans are in code points, the end exclusive.
@@ -29,7 +30,7 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone", "term")
 _IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
-_WORD = r"\p{L}{5,}+"
+_WORD = r"\p{L}[\p{L}\p{M}]*+"
 _PIECE = r"(?s).{1,1000}[\p{L}\p{M}]*+"  # of a long text, ending where a word ends
 _COMMON = 10_000  # a word in more than one of so many documents is common
 
@@ -108,7 +109,7 @@ def _revealing_words(scanned: DataFrame, holding: DataFrame, total: int, general
     revealed = 1 - F.log(F.col("together") / F.col("holding")) / F.log(share)
     return (shared.join(holding, "word").groupBy("word").agg(F.max(revealed).alias("revealed"))
             .where(F.col("revealed") >= generalise)
-            .select("word", F.when(F.col("revealed") >= remove, "remove")
+            .select("word", F.when((F.col("revealed") >= remove) | (F.length("word") == 1), "remove")
                     .otherwise("generalise").alias("action")))
 
 
