@@ -2,8 +2,8 @@
 
 The running sum of turn tokens decides where a window ends, always between
 turns; a turn longer than the budget has a window to itself. Every later window
-begins with the conversation's system turn and as many of the last turns as fit
-into ``history`` tokens. Only assistant texts are learned from, and a repeated one
+begins with the conversation's first system turn, however long, and as many of the
+last turns as fit into ``history`` tokens and leave room for the next turn. Only assistant texts are learned from, and a repeated one
 is masked, so each counts once.
 
 A turn is written as ``<turn:role>``, a line feed, its text, ``</turn>`` and a
@@ -68,28 +68,34 @@ class _Conversation:
         self.length += len(self.parts[-1])
         self.tokens += tokens
 
-    def window(self) -> tuple:
-        """The finished window; the next one starts with what it repeats."""
+    def window(self, coming: int = 0) -> tuple:
+        """The finished window; the next one starts with what it repeats, before ``coming`` tokens."""
         done = (self.conv_id, self.number, "".join(self.parts), self.repeated, self.loss)
         self.number, self.parts, self.loss, self.length, self.tokens = self.number + 1, [], [], 0, 0
-        if self.system and all(turn is not self.system for turn in self.recent):
+        if self.system:
             self._write(self.system, False)
+        self._forget(min(self.history, self.budget - self.tokens - coming))
         for turn in self.recent:
             self._write(turn, False)
         self.repeated = self.length
         return done
 
+    def _forget(self, room: int) -> None:
+        """Keeps as many of the last turns as fit into ``room`` tokens."""
+        while self.recent and sum(t[2] for t in self.recent) > room:
+            self.recent.popleft()
+
     def add(self, role: str, text: str, tokens: int) -> Iterator[tuple]:
         """Takes the next turn; yields a window if the turn does not fit into it."""
         turn = (role, text, tokens)
         if self.length > self.repeated and self.tokens + tokens > self.budget:
-            yield self.window()
+            yield self.window(tokens)
         self._write(turn, True)
-        if role == "system" and self.system is None and tokens <= self.budget // 4:
+        if role == "system" and self.system is None:
             self.system = turn
-        self.recent.append(turn)
-        while self.recent and sum(t[2] for t in self.recent) > self.history:
-            self.recent.popleft()
+        else:
+            self.recent.append(turn)
+            self._forget(self.history)
 
 
 def format_conversations(turns: DataFrame, count_tokens: Callable[[str], int], budget: int = 2048,

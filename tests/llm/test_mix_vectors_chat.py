@@ -94,3 +94,15 @@ def test_windows_hold_every_turn_once(spark, data_dir):
     for row in windows.where("conv_id = 2").collect():
         assert next(read_turns(row.text)) == ("system", "be brief")
         assert sum(len(text.split()) for _, text in read_turns(row.text)) <= 200
+
+
+def test_long_system_turns_are_repeated(spark):
+    """Made-up conversation: a system turn of most of the budget, then a shorter one."""
+    rule = "rule " * 150
+    rows = [(1, 0, "system", rule), (1, 1, "system", "short"), *((1, i, "user", "x " * 30) for i in range(2, 20))]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    windows = format_conversations(turns, lambda text: len(text.split()), budget=200, history=40).collect()
+    assert len(windows) > 2
+    for row in windows:
+        own = list(read_turns(row.text))
+        assert own[0] == ("system", rule) and sum(len(text.split()) for _, text in own) <= 200
