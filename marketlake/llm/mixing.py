@@ -3,9 +3,8 @@
 A source's documents are cut into blocks. Block k of a source with weight w may
 run from slot floor(k / w) and must run before slot ceil((k + 1) / w); serving
 the released block with the earliest deadline keeps every source within less
-than one block of its share after every slot. Weights are whole shares of a
-cycle of slots, so one cycle is scheduled once and then repeats; each document
-looks its position up, whatever the number of documents.
+than one block of its share after every slot. The whole mix is scheduled on the
+driver, one number per block, and each document looks its position up.
 
 Every document appears at least once. The mix ends when the source that is
 slowest to run through has appeared whole; sources that finish sooner start
@@ -16,6 +15,9 @@ own, repeated rows are separate documents, an empty table gives an empty mix.
 from __future__ import annotations
 
 import heapq
+from array import array
+from fractions import Fraction
+from math import lcm
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,37 +25,37 @@ from pyspark.sql.window import Window
 
 from marketlake.llm.common import own_columns, packed, text_key
 
-MAX_SOURCES = 10_000  # sources are counted on the driver
+_PART = 1000  # blocks of a source whose slots are looked up together
 _CHUNK = 4096  # documents of a source numbered by one task, about
 
 
-def shares(weights: dict, cycle: int) -> dict:
-    """Whole slots per source, in proportion to the weights, at least one each."""
-    total = sum(weights.values())
-    exact = {source: cycle * weight / total for source, weight in weights.items()}
-    out = {source: max(1, int(share)) for source, share in exact.items()}
-    order = sorted(exact, key=lambda source: (int(exact[source]) - exact[source], str(source)))
-    for source in order[:max(0, cycle - sum(out.values()))]:
-        out[source] += 1
-    return out
+def shares(weights: dict) -> dict:
+    """Whole numbers in exactly the proportion of the weights."""
+    exact = {source: Fraction(weight) for source, weight in weights.items()}
+    common = lcm(*(weight.denominator for weight in exact.values()))
+    return {source: int(weight * common) for source, weight in exact.items()}
+
 
+def schedule(whole: dict, blocks: dict) -> dict:
+    """For each source the slots of its blocks, until every source has had its ``blocks``.
 
-def schedule(slots: dict) -> dict:
-    """For each source the slots of its blocks within one cycle."""
-    cycle = sum(slots.values())
-    waiting = [(0, -(-cycle // share), str(source), source) for source, share in slots.items()]
+    ``whole`` has the weights as whole numbers.
+    """
+    cycle = sum(whole.values())
+    waiting = [(0, -(-cycle // share), str(source), source) for source, share in whole.items()]
     heapq.heapify(waiting)
-    ready, out = [], {source: [] for source in slots}
-    for slot in range(cycle):
+    ready, out = [], {source: array("q") for source in whole}
+    slot, short = 0, len(whole)
+    while short:
         while waiting and waiting[0][0] <= slot:
             release, deadline, name, source = heapq.heappop(waiting)
             heapq.heappush(ready, (deadline, name, source))
         _, name, source = heapq.heappop(ready)
         out[source].append(slot)
-        done, share = len(out[source]), slots[source]
-        if done < share:
-            heapq.heappush(waiting, (done * cycle // share, -(-(done + 1) * cycle // share),
-                                     name, source))
+        done, share = len(out[source]), whole[source]
+        short -= done == blocks[source]
+        heapq.heappush(waiting, (done * cycle // share, -(-(done + 1) * cycle // share), name, source))
+        slot += 1
     return out
 
 
@@ -74,57 +76,45 @@ def _numbered(docs: DataFrame, by: str, total: int) -> DataFrame:
             .withColumn("n", F.col("n") + F.col("start")))
 
 
-def _placed(docs: DataFrame, weights: dict | None, by: str, temperature: float, block: int,
-            cycle: int) -> DataFrame:
+def _placed(docs: DataFrame, weights: dict | None, by: str, temperature: float, block: int) -> DataFrame:
     """``doc`` (the whole row), ``position`` and ``epoch``."""
-    counted = docs.groupBy(by).count().limit(MAX_SOURCES + 1).collect()
-    if len(counted) > MAX_SOURCES:
-        raise ValueError(f"{by} has more than {MAX_SOURCES} values")
-    sizes = {row[0]: row["count"] for row in counted}
+    sizes = {row[0]: row["count"] for row in docs.groupBy(by).count().collect()}
     if not sizes:
         return packed(docs, F.lit(0).cast("long").alias("position"), F.lit(0).cast("long").alias("epoch"))
     weights = {s: weights[s] if weights else n**temperature for s, n in sizes.items()}
-    slots = schedule(shares(weights, max(cycle, 20 * len(sizes))))
-    length = sum(map(len, slots.values()))
-
-    def slot_of(source: object, number: int) -> int:
-        return number // len(slots[source]) * length + slots[source][number % len(slots[source])]
-
-    end = 1 + max(slot_of(source, (size - 1) // block) for source, size in sizes.items())
-    plan = []
-    for source, size in sizes.items():
-        rounds, rest = divmod(end, length)
-        blocks = rounds * len(slots[source]) + sum(slot < rest for slot in slots[source])
-        plan.append(("" if source is None else f"={source}", size, blocks * block, slots[source]))
-    # The plan holds one number per slot of the cycle, so it is small enough to broadcast.
-    plan = F.broadcast(docs.sparkSession.createDataFrame(
-        plan, "source string, size long, rows long, slots array<int>"))
+    slots = schedule(shares(weights), {s: -(-n // block) for s, n in sizes.items()})
+    names = {source: "" if source is None else f"={source}" for source in sizes}
+    spark = docs.sparkSession
+    totals = F.broadcast(spark.createDataFrame(
+        [(names[s], n, len(slots[s]) * block) for s, n in sizes.items()], "source string, size long, rows long"))
+    plan = F.broadcast(spark.createDataFrame(
+        [(names[s], at // _PART, own[at:at + _PART].tolist()) for s, own in slots.items()
+         for at in range(0, len(own), _PART)], "source string, part long, slots array<long>"))
     row = F.col("epoch") * F.col("size") + F.col("n")
-    number = F.floor(row / block)
-    share = F.size("slots")
-    slot = (F.floor(number / share) * length
-            + F.element_at("slots", (number % share + 1).cast("int")))
     last = F.floor((F.col("rows") - 1 - F.col("n")) / F.col("size"))
-    return (_numbered(docs, by, sum(sizes.values())).join(plan, "source")
+    slot = F.element_at("slots", (F.floor(F.col("row") / block) % _PART + 1).cast("int"))
+    return (_numbered(docs, by, sum(sizes.values())).join(totals, "source")
             .withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), last)))
-            .withColumn("position", slot * block + row % block)
+            .withColumn("row", row).withColumn("part", F.floor(F.col("row") / (block * _PART)))
+            .join(plan, ["source", "part"])
+            .withColumn("position", slot * block + F.col("row") % block)
             .select("doc", "position", "epoch"))
 
 
 def mix_sources(docs: DataFrame, weights: dict | None = None, by: str = "source",
-                temperature: float = 0.7, block: int = 16, cycle: int = 1000) -> DataFrame:
+                temperature: float = 0.7, block: int = 16) -> DataFrame:
     """``docs`` with ``position`` (0, 1, 2 ... in mixed order) and ``epoch``.
 
     ``weights`` maps every source to a positive number; without it a source
     weighs its number of documents to the power ``temperature``. Columns of
     ``docs`` with one of the new names are replaced.
     """
-    return _placed(docs, weights, by, temperature, block, cycle).select(
+    return _placed(docs, weights, by, temperature, block).select(
         *own_columns(docs, "position", "epoch"), "position", "epoch")
 
 
 def in_mixed_order(docs: DataFrame, weights: dict | None = None, by: str = "source",
-                   temperature: float = 0.7, block: int = 16, cycle: int = 1000) -> DataFrame:
+                   temperature: float = 0.7, block: int = 16) -> DataFrame:
     """The mixed documents in their own columns, files and rows in mixed order."""
-    return (_placed(docs, weights, by, temperature, block, cycle).repartitionByRange("position")
+    return (_placed(docs, weights, by, temperature, block).repartitionByRange("position")
             .sortWithinPartitions("position").select("doc.*"))

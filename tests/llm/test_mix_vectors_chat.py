@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -15,12 +16,28 @@ from tests.llm import brute
 
 def test_schedule_stays_within_one_block():
     for weights in ({"a": 1, "b": 1}, {"a": 5, "b": 3, "c": 1.5, None: 0.001}, {x: x + 1 for x in range(40)}):
-        slots = shares(weights, 1000)
-        plan = schedule(slots)
-        assert sorted(s for own in plan.values() for s in own) == list(range(1000))
+        total = sum(weights.values())
+        plan = schedule(shares(weights), {s: math.ceil(1000 * w / total) for s, w in weights.items()})
+        end = sum(map(len, plan.values()))
+        assert end >= 1000 and sorted(s for own in plan.values() for s in own) == list(range(end))
         for source, own in plan.items():
-            done = np.searchsorted(own, np.arange(1001))
-            assert np.abs(done - np.arange(1001) * slots[source] / 1000).max() < 1
+            done = np.searchsorted(own, np.arange(end + 1))
+            assert np.abs(done - np.arange(end + 1) * weights[source] / total).max() < 1
+
+
+def test_schedule_keeps_to_the_target_weights():
+    weights = {"a": 10_000_000**0.7, "b": 5_000_000**0.7, "c": 20**0.7}
+    total = sum(weights.values())
+    plan = schedule(shares(weights), {"a": 60_000, "b": 1, "c": 2})
+    end = sum(map(len, plan.values()))
+    for source, own in plan.items():
+        done = np.searchsorted(own, np.arange(end + 1))
+        assert np.abs(done - np.arange(end + 1) * (weights[source] / total)).max() < 1
+
+
+def test_any_number_of_sources_is_mixed(spark):
+    docs = spark.range(10_500).selectExpr("id AS doc_id", "id AS source", "'x' AS text")
+    assert mix_sources(docs, block=1).where("epoch = 0").count() == 10_500
 
 
 def test_every_document_is_mixed(spark):
