@@ -18,8 +18,14 @@ from marketlake.llm.near_dedup import drop_near_duplicates
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drops documents without any language; fills a missing ``lang`` with the prediction."""
-    found = language.identify_languages(docs, language.fit_languages(docs)).where("lang_pred <> 'und'")
+    """Drops documents without any language; fills a missing ``lang`` with the prediction.
+
+    If no labels can be learned from, every document with a letter stays as it is.
+    """
+    model = language.fit_languages(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify_languages(docs, model).where("lang_pred <> 'und'")
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
