@@ -5,8 +5,10 @@ nodes of a path the text length and the punctuation are summed and divided by th
 number of nodes, each ratio is smoothed with the paths next to it in the page, and
 the fused score keeps the paths above a threshold. What surrounds an article by
 its very tag, class or id (menus, footers, adverts, comments ...) scores nothing.
-The content is then every block inside the smallest region that holds the chosen
-paths, so a short heading or paragraph of the article is not lost.
+An element that holds the page's longest article, or without one most of the text,
+surrounds nothing, whatever it is called. The content is then every block inside
+the smallest region that holds the chosen paths, so a short heading or paragraph of
+the article is not lost.
 
 Defined results: a NULL or empty page, and one without main text, gives the empty
 text. White space inside a block becomes one space; a block break is a line feed.
@@ -35,6 +37,8 @@ _RAW_ENDS = {tag: re.compile(f"</{tag}[^>]*>", re.I) for tag in RAW}
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that surround an article.
 AROUND = frozenset("nav header footer aside form button dialog menu head".split())
+# Those that never hold an article without an article or main element.
+NO_WRAPPERS = AROUND - {"form", "header"}
 # Words in class, id or role that name what surrounds an article.
 AROUND_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie "
@@ -56,6 +60,7 @@ class _Element:
     path: str
     parent: _Element | None
     around: bool
+    length: int = 0
 
 
 @dataclass
@@ -88,7 +93,7 @@ def _close(current: _Element, tags: set[str], until: frozenset | set) -> _Elemen
 def blocks_of(page: str) -> list[_Block]:
     """The blocks of text in page order, each with the element that holds it."""
     current = _Element("", "", None, False)
-    blocks, block, at = [], None, 0
+    elements, blocks, block, at = [], [], None, 0
     while at < len(page):
         found = _TOKEN.match(page, at)
         tag, at = (found[2] or "").lower(), found.end()
@@ -114,11 +119,32 @@ def blocks_of(page: str) -> list[_Block]:
                     current = _close(current, {"p"}, BLOCKS - {"p"})
                 if tag in _ENDS_ITSELF:
                     current = _close(current, _ENDS_ITSELF[tag], {"ul", "ol", "dl", "table", "select"})
-                around = current.around or _surrounds(tag, found[3])
-                current = _Element(tag, f"{current.path}/{tag}", current, around)
+                current = _Element(tag, f"{current.path}/{tag}", current, _surrounds(tag, found[3]))
+                elements.append(current)
+    _settle_surroundings(elements, blocks)
     return blocks
 
 
+def _settle_surroundings(elements: list[_Element], blocks: list[_Block]) -> None:
+    """Takes the mark off what holds the article, and passes it on to all inside the others."""
+    total = 0
+    for block in blocks:
+        length, node = len(block.text), block.element
+        total += length
+        while node is not None:
+            node.length += length
+            node = node.parent
+    node = max((x for x in elements if x.tag in _REGIONS and x.length), key=lambda x: x.length, default=None)
+    if node is None:
+        for element in elements:
+            element.around = element.around and (element.tag in NO_WRAPPERS or 2 * element.length <= total)
+    while node is not None:
+        node.around = False
+        node = node.parent
+    for element in elements:  # parents come first
+        element.around = element.around or element.parent.around
+
+
 def _block_element(element: _Element) -> _Element:
     while element.parent is not None and element.tag not in BLOCKS:
         element = element.parent
