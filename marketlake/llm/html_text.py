@@ -7,8 +7,9 @@ the fused score keeps the paths above a threshold. What surrounds an article by
 its very tag, class or id (menus, footers, adverts, comments ...) scores nothing.
 An element that holds the page's longest article, or without one most of the text,
 surrounds nothing, whatever it is called. The content is then every block inside
-the smallest region that holds the chosen paths, so a short heading or paragraph of
-the article is not lost.
+the smallest region that holds the chosen paths, and without an article or main
+element also the headings and texts next to it, up to a list or link, so a short
+heading or paragraph of the article is not lost.
 
 Defined results: a NULL or empty page, and one without main text, gives the empty
 text. White space inside a block becomes one space; a block break is a line feed.
@@ -52,6 +53,7 @@ BLOCKS = frozenset(
 _ENDS_ITSELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
                 "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _REGIONS = frozenset("article main".split())
+_NO_NEIGHBOURS = frozenset("a li td th dt dd".split())
 
 
 @dataclass
@@ -180,14 +182,25 @@ def main_text(page: str | None) -> str:
         region = lineage if region is None else [x for x in region if any(x is y for y in lineage)]
     # An article or main element around the region is the better border.
     top = next((x for x in region if x.tag in _REGIONS), region[0])
-    kept = []
-    for block, element, text in blocks:
+    inside = []
+    for place, (_, element, _) in enumerate(blocks):
         node = element
         while node is not None and node is not top:
             node = node.parent
-        if node is top and not block.element.around:
-            kept.append(text)
-    return "\n".join(kept)
+        if node is top:
+            inside.append(place)
+    first, last = inside[0], inside[-1]
+    if top.tag not in _REGIONS:
+        while first and _may_belong(blocks[first - 1][0].element):
+            first -= 1
+        while last + 1 < len(blocks) and _may_belong(blocks[last + 1][0].element):
+            last += 1
+    return "\n".join(text for block, _, text in blocks[first:last + 1] if not block.element.around)
+
+
+def _may_belong(element: _Element) -> bool:
+    """Whether a block next to the article does not end it; surroundings are left out later."""
+    return element.around or _NO_NEIGHBOURS.isdisjoint(element.path.split("/"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
