@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from marketlake.llm import bpe, exact_dedup, html_text, language, mixing, near_dedup, neighbours, pii
-from marketlake.llm import secret_scan
-from marketlake.llm.common import table
+from marketlake.llm import ball_tree, bpe, centroids, exact_dedup, html_text, language, mixing
+from marketlake.llm import near_dedup, neighbours, periodic_runs, pii, secret_scan
+from marketlake.llm.common import stored, table
 from marketlake.llm.spans import written
 
 
@@ -90,3 +91,40 @@ def page_articles(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     found = html_text.extract_main_text(table(spark, root, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Forty clusters of the vectors, with the inertia of each and of all."""
+    found, centres = centroids.cluster_vectors(table(spark, root, "embeddings"))
+    found = stored(found, "clusters")
+    inertia = (found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+               .withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy())))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    # One row per cluster.
+    of_cluster = F.broadcast(centres.select("cluster", digest.alias("centroid_sha256"))
+                             .join(inertia, "cluster"))
+    return found.join(of_cluster, "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words per document: the longest, and digests of all and of the rest."""
+    found = periodic_runs.collapse_runs(docs)
+    runs = F.col("runs")
+    longest = F.array_max(F.transform(runs, lambda run: F.struct(
+        run["length"], (-run["start"]).alias("start"), (-run["period"]).alias("period"))))
+    lines = F.transform(runs, lambda run: F.concat(
+        F.concat_ws(",", run["start"].cast("string"), run["length"].cast("string"),
+                    run["period"].cast("string")), F.lit("\n")))
+    length, period = longest["length"], -longest["period"]
+    return found.select(
+        "doc_id", F.size(runs).cast("long").alias("n_runs"), (-longest["start"]).alias("start"),
+        length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def largest_vector_products(spark: SparkSession, root: str) -> DataFrame:
+    """The five largest inner products of every fiftieth vector."""
+    return ball_tree.largest_products(table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
