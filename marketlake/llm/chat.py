@@ -7,8 +7,8 @@ last turns as fit into ``history`` tokens and leave room for the next turn. Only
 is masked, so each counts once.
 
 A turn is written as ``<turn:role>``, a line feed, its text, ``</turn>`` and a
-line feed. In roles and texts a backslash becomes two and ``<`` becomes ``\\l``, so
-no text can look like a mark, and reading back is exact.
+line feed. In roles and texts a backslash becomes two and ``<`` becomes ``\\l``, in roles
+also ``>`` becomes ``\\g``, so no text can look like a mark, and reading back is exact.
 
 Defined results: NULL roles and texts count as empty; turns are ordered by
 ``turn``, NULL first, then by role and text; rows with a NULL ``conv_id`` are one
@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _ESCAPED = re.compile(r"\\(.)")
+_GREATER = "\\g"
 _WINDOW = ("conv_id long, window int, text string, new_from int, "
            "loss array<struct<start:int,end:int>>")
 
@@ -39,7 +40,7 @@ def escape(text: str) -> str:
 
 def unescape(text: str) -> str:
     """Undoes ``escape``."""
-    return _ESCAPED.sub(lambda found: "<" if found[1] == "l" else found[1], text)
+    return _ESCAPED.sub(lambda found: {"l": "<", "g": ">"}.get(found[1], found[1]), text)
 
 
 def read_turns(text: str) -> Iterator[tuple[str, str]]:
@@ -59,7 +60,7 @@ class _Conversation:
 
     def _write(self, turn: tuple[str, str, int], learned: bool) -> None:
         role, text, tokens = turn
-        head = f"<turn:{escape(role)}>\n"
+        head = f"<turn:{escape(role).replace('>', _GREATER)}>\n"
         body = escape(text)
         if learned and role == "assistant":
             start = self.length + len(head)

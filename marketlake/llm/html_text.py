@@ -6,7 +6,9 @@ number of nodes, each ratio is smoothed with the paths next to it in the page, a
 the fused score keeps the paths above a threshold. What surrounds an article by
 its very tag, class or id (menus, footers, adverts, comments ...) scores nothing.
 An element that holds the page's longest article, or without one most of the text,
-surrounds nothing, whatever it is called. The content is then every block inside
+surrounds nothing, whatever it is called, nor does one inside an article whose name
+only contains such a word (``social-policy``) and whose texts are about as long as the
+article's others. The content is then every block inside
 the smallest region that holds the chosen paths, and without an article or main
 element also the headings and texts next to it, up to a list or link, so a short
 heading or paragraph of the article is not lost.
@@ -26,7 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)|<|[^<]+""", re.S)
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)(?:>|\Z)|<|[^<]+""", re.S)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
 _PUNCTUATION = re.compile(r"[.,;:!?]")
@@ -44,7 +46,11 @@ NO_WRAPPERS = AROUND - {"form", "header"}
 AROUND_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie "
     "cookies disqus footer masthead menu nav navbar navigation newsletter notice popup promo "
-    "related reply replies share sharing sidebar social sponsor sponsored subscribe widget".split())
+    "related reply replies reviews share sharing sidebar social sponsor sponsored subscribe widget".split())
+# Those of them whose texts read like an article.
+READS_ALIKE = frozenset("comment comments cookie cookies disqus newsletter related reply replies reviews".split())
+# Before one of these words they only say what a page has beside its article.
+_MENTIONS = frozenset("has no with without".split())
 # Elements that end a block of text before and after them.
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details div dl dt fieldset figcaption "
@@ -62,7 +68,9 @@ class _Element:
     path: str
     parent: _Element | None
     around: bool
+    unsure: bool = False
     length: int = 0
+    blocks: int = 0
 
 
 @dataclass
@@ -75,11 +83,18 @@ class _Block:
         return " ".join(html.unescape("".join(self.parts)).split())
 
 
-def _surrounds(tag: str, attributes: str) -> bool:
-    if tag in ("html", "body", "article", "main"):
-        return False
-    named = " ".join("".join(found) for found in _NAMES.findall(attributes)).lower()
-    return tag in AROUND or not AROUND_WORDS.isdisjoint(_WORD.findall(named))
+def _surrounds(tag: str, attributes: str, inside: str) -> tuple[bool, bool]:
+    """Whether an element surrounds the article, and whether only a part of its name says so."""
+    if tag in ("html", "body"):
+        return False, False
+    named = " ".join(" ".join(found) for found in _NAMES.findall(attributes)).lower()
+    tokens = [own for token in named.split() if _MENTIONS.isdisjoint(own := _WORD.findall(token))]
+    words = AROUND_WORDS.intersection(word for own in tokens for word in own)
+    # An article's own header holds its headline.
+    if tag in AROUND and not (tag == "header" and "/article" in inside):
+        return True, False
+    sure = any(len(own) == 1 and own[0] in words for own in tokens) or not words.isdisjoint(READS_ALIKE)
+    return bool(words), bool(words) and not sure
 
 
 def _close(current: _Element, tags: set[str], until: frozenset | set) -> _Element:
@@ -121,7 +136,8 @@ def blocks_of(page: str) -> list[_Block]:
                     current = _close(current, {"p"}, BLOCKS - {"p"})
                 if tag in _ENDS_ITSELF:
                     current = _close(current, _ENDS_ITSELF[tag], {"ul", "ol", "dl", "table", "select"})
-                current = _Element(tag, f"{current.path}/{tag}", current, _surrounds(tag, found[3]))
+                current = _Element(tag, f"{current.path}/{tag}", current,
+                                   *_surrounds(tag, found[3], current.path))
                 elements.append(current)
     _settle_surroundings(elements, blocks)
     return blocks
@@ -135,11 +151,16 @@ def _settle_surroundings(elements: list[_Element], blocks: list[_Block]) -> None
         total += length
         while node is not None:
             node.length += length
+            node.blocks += length > 0
             node = node.parent
-    node = max((x for x in elements if x.tag in _REGIONS and x.length), key=lambda x: x.length, default=None)
+    node = max((x for x in elements if x.tag in _REGIONS and x.length),
+               key=lambda x: (not x.around, x.length), default=None)
     if node is None:
         for element in elements:
             element.around = element.around and (element.tag in NO_WRAPPERS or 2 * element.length <= total)
+    for element in elements if node is not None else ():
+        if element.unsure and not _REGIONS.isdisjoint(element.path.split("/")):
+            element.around = 2 * element.length * node.blocks < node.length * element.blocks
     while node is not None:
         node.around = False
         node = node.parent

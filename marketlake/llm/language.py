@@ -12,7 +12,6 @@ every text is ``und``.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -32,10 +31,14 @@ FAMILIES = {
 }
 _FAMILY = {code: family for family, codes in FAMILIES.items() for code in codes}
 DIMENSIONS = 4096
-_LETTER = re.compile(r"[^\W\d_]")
 _PART = 1 << 20  # bytes of a text counted at a time
 
 
+def has_letter(text: str) -> bool:
+    """Numbers such as a half or a raised two are no letters."""
+    return any(map(str.isalpha, text))
+
+
 def features(text: str) -> np.ndarray:
     """Unit vector of square-rooted trigram counts over the whole text."""
     data = np.frombuffer(f" {text} ".lower().encode("utf-8", "surrogatepass"), np.uint8)
@@ -116,7 +119,7 @@ def fit_languages(docs: DataFrame, per_language: int = 300) -> LanguageModel | N
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            own = batch[[bool(_LETTER.search(text)) for text in batch["text"]]]
+            own = batch[[has_letter(text) for text in batch["text"]]]
             yield pd.DataFrame({"lang": own["lang"],
                                 "x": [features(text).tobytes() for text in own["text"]]})
 
@@ -134,7 +137,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         out = pd.DataFrame({"lang_pred": ["und"] * len(texts), "score": 0.0})
-        known = [i for i, text in enumerate(texts) if model and text and _LETTER.search(text)]
+        known = [i for i, text in enumerate(texts) if model and text and has_letter(text)]
         for start in range(0, len(known), 512):
             part = known[start:start + 512]
             languages, sure = model.predict(np.array([features(texts.iloc[i]) for i in part]))

@@ -42,19 +42,20 @@ def schedule(whole: dict, blocks: dict) -> dict:
     ``whole`` has the weights as whole numbers.
     """
     cycle = sum(whole.values())
-    waiting = [(0, -(-cycle // share), str(source), source) for source, share in whole.items()]
+    named = sorted(whole, key=lambda source: (source is not None, str(source)))
+    waiting = [(0, -(-cycle // whole[source]), number, source) for number, source in enumerate(named)]
     heapq.heapify(waiting)
     ready, out = [], {source: array("q") for source in whole}
     slot, short = 0, len(whole)
     while short:
         while waiting and waiting[0][0] <= slot:
-            release, deadline, name, source = heapq.heappop(waiting)
-            heapq.heappush(ready, (deadline, name, source))
-        _, name, source = heapq.heappop(ready)
+            release, deadline, number, source = heapq.heappop(waiting)
+            heapq.heappush(ready, (deadline, number, source))
+        _, number, source = heapq.heappop(ready)
         out[source].append(slot)
         done, share = len(out[source]), whole[source]
         short -= done == blocks[source]
-        heapq.heappush(waiting, (done * cycle // share, -(-(done + 1) * cycle // share), name, source))
+        heapq.heappush(waiting, (done * cycle // share, -(-(done + 1) * cycle // share), number, source))
         slot += 1
     return out
 
