@@ -3,9 +3,10 @@
 Documents with equal shingle sets form one node, so copies are never paired.
 Nodes that agree on a whole band of their signature share a bucket. A bucket
 first links every member to two others, its first member and the one before it,
-which costs one row per membership whatever the bucket's size. Connected
-components then show which buckets still hold members of different components,
-and only there are the remaining members compared with all others, in blocks.
+which costs one row per membership whatever the bucket's size. This starts with a
+few bands; the others pair only nodes that are not yet in one connected component,
+so a crowd of near copies costs a few pairs per text. Where a bucket still holds
+members of different components, these are compared with all others, in blocks.
 Candidates are compared signature batch by signature batch and dropped once the
 posterior chance of reaching the similarity falls below ``miss``; survivors are
 confirmed on their full shingle sets.
@@ -32,6 +33,7 @@ from marketlake.llm.components import connected_components
 from marketlake.llm.shingles import permutations, shingle_set, signature
 
 BANDS, BAND_ROWS = 25, 5
+_ROUNDS = ((0, 2), (2, 7), (7, BANDS))  # bands whose buckets link their members together
 _BATCH = 25  # signature values compared at a time
 _CELL = 1024  # members of a bucket compared with each other in one task
 
@@ -84,18 +86,36 @@ def _signed(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _buckets(nodes: DataFrame) -> DataFrame:
-    """band, value, node, first, before, members: buckets of two nodes or more."""
+    """band, value, node, members: buckets of two nodes or more."""
     size = BAND_ROWS * 4
     values = F.array(*[F.xxhash64(F.substring("signature", band * size + 1, size))
                        for band in range(BANDS)])
     members = nodes.select("node", F.posexplode(values).alias("band", "value"))
     bucket = Window.partitionBy("band", "value")
+    return members.select("band", "value", "node", F.count(F.lit(1)).over(bucket).alias("members")
+                          ).where("members > 1")
+
+
+def _apart(buckets: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """(a, b): bucket members with the first of their bucket and the one before, if not yet joined.
+
+    The first belongs to the bucket's largest component, so only members outside it are paired.
+    """
+    if labels is None:
+        rows = buckets.withColumn("root", F.col("node")).withColumn("joined", F.lit(1))
+    else:
+        of_component = Window.partitionBy("band", "value", "root")
+        rows = (buckets.join(labels, "node", "left").withColumn("root", F.coalesce("root", "node"))
+                .repartition("band", "value")
+                .withColumn("joined", F.count(F.lit(1)).over(of_component)))
     # Another order in each band, so that a crowd's members meet many different others.
-    ordered = bucket.orderBy(F.xxhash64("band", "node"))
-    return members.select(
-        "band", "value", "node", F.first("node").over(ordered).alias("first"),
-        F.lag("node").over(ordered).alias("before"), F.count(F.lit(1)).over(bucket).alias("members")
-    ).where("members > 1")
+    ordered = Window.partitionBy("band", "value").orderBy(
+        F.desc("joined"), F.xxhash64("band", "root"), F.xxhash64("band", "node"))
+    member = F.struct("node", "root")
+    others = F.array(F.first(member).over(ordered), F.lag(member).over(ordered))
+    return (rows.select("node", "root", others.alias("others"))
+            .select("node", F.explode(F.filter("others", lambda other: other["root"] != F.col("root"))).alias("other"))
+            .select(*_ordered(F.col("node"), F.col("other.node"))).distinct())
 
 
 def _likely(pairs: DataFrame, nodes: DataFrame, similarity: float, miss: float) -> DataFrame:
@@ -206,15 +226,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8,
         F.min("doc_id").alias("doc_id"), F.min(F.struct("doc_id", "key")).alias("sample"),
         F.first("signature").alias("signature")), "nodes")
     buckets = stored(_buckets(nodes), "buckets")
-    pairs = (buckets.where("before is not null")
-             .select("node", F.explode(F.array_distinct(F.array("first", "before"))).alias("other"))
-             .select(*_ordered(F.col("node"), F.col("other"))).distinct())
-    likely = stored(_likely(pairs, nodes, similarity, miss), "pairs")
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("node")).unionAll(
-        buckets.where("members > 3").select("node"))
-    sets = stored(_full_sets(wanted, docs, nodes, width), "shingles")
-    links = stored(_confirmed(likely, sets, similarity), "links")
-    labels = connected_components(links)
+    sets = stored(_full_sets(buckets.select("node"), docs, nodes, width), "shingles")
+    links, labels = None, None
+    for first, end in _ROUNDS:
+        pairs = _apart(buckets.where(F.col("band").between(first, end - 1)), labels)
+        likely = stored(_likely(pairs, nodes, similarity, miss), "pairs")
+        new = stored(_confirmed(likely, sets, similarity), "links")
+        links = new if links is None else links.unionAll(new)
+        labels = connected_components(links)
     more = stored(_remaining(buckets, labels, nodes, sets, similarity, miss), "links")
     if not more.isEmpty():
         labels = connected_components(links.unionAll(more))
