@@ -4,7 +4,7 @@ A run is a longest stretch of at least 12 words, and at least two periods, in wh
 words one period apart are the same. Periods are searched by octave. For each octave a
 document is cut into overlapping tiles whose length and distance grow with the period,
 so that every octave costs about the same. A tile is solved by itself: Z-functions from
-its boundary, forwards and backwards, give for every period of the octave how far the
+its boundaries, forwards and backwards, give for every period of the octave how far the
 words agree with those one period later. These intervals are shuffled by document and
 period, and stitched where they touch.
 
@@ -19,6 +19,7 @@ table gives an empty result.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,15 +31,17 @@ from pyspark.sql.window import Window
 from marketlake.llm.common import small_batches, stored, text_key
 
 SHORTEST = 12  # words of a run
-_GRAM = 7  # most words compared to find out whether a tile can hold a part of a run
+_GRAMS = (3, 7)  # words compared to find out whether a tile can hold a part of a run
+_TILE = 512  # least words between the first boundaries of two tiles
 _HANDED_ON = 200_000  # words in one batch of tiles
 _RUNS = "array<struct<start:long,length:long,period:long>>"
 
 
 def _words(text: str | None) -> np.ndarray:
-    """A number for each word, equal for equal words."""
+    """A number for each word, equal for equal words only."""
     words = (text or "").encode("utf-8", "surrogatepass").split()
-    return pd.factorize(np.array(words, dtype=object))[0]
+    last_places = dict(zip(words, range(len(words))))
+    return np.fromiter(map(last_places.__getitem__, words), np.int64, len(words))
 
 
 def _octave(low: int) -> tuple[int, int]:
@@ -46,78 +49,112 @@ def _octave(low: int) -> tuple[int, int]:
     return (SHORTEST // 2 + 1, SHORTEST - SHORTEST // 2) if low == 1 else (2 * low, low)
 
 
-def _grams(words: np.ndarray, size: int, padding: int) -> np.ndarray:
-    """Odd hashes of all stretches of ``size`` words, then zeros."""
-    values, last = words.astype(np.uint64), len(words) - size + 1
-    out = np.zeros(len(words) + padding, np.uint64)
-    for offset in range(size):
-        out[:last] = (out[:last] ^ values[offset:offset + last]) * np.uint64(0x9E3779B97F4A7C15)
-        out[:last] ^= out[:last] >> np.uint64(29)
-    out[:last] |= np.uint64(1)
+def _grams(words: np.ndarray) -> dict[int, np.ndarray]:
+    """By length, odd hashes of all stretches of that many words, then zeros."""
+    values, out = words.astype(np.uint64), {}
+    hashes = np.zeros(len(words), np.uint64)
+    for size in range(1, max(_GRAMS) + 1):
+        last = len(words) - size + 1
+        hashes = (hashes[:last] ^ values[size - 1:]) * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(29)
+        if size in _GRAMS:
+            out[size] = np.zeros(2 * len(words), np.uint64)
+            out[size][:last] = hashes | np.uint64(1)
     return out
 
 
-def _tiles(words: np.ndarray) -> Iterator[tuple[int, int, int, np.ndarray]]:
-    """(least period, boundary, words before it, words) of the tiles that may hold runs."""
+def _gram(agree: int) -> int:
+    """The words compared first, few enough that every part of a run shows at some boundary."""
+    return max(size for size in _GRAMS if size <= agree - agree // 2)
+
+
+def _tiles(words: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(least period, first word's number, boundaries in it, words) of tiles that may hold runs."""
     count, high = len(words), 1
+    grams = _grams(words) if count >= SHORTEST else {}
     while count >= max(SHORTEST, 2 * high):
         low = high
         high, agree = _octave(low)
-        step = agree // 2
-        size = min(_GRAM, agree - step)
-        grams = _grams(words, size, high)
-        later = np.lib.stride_tricks.sliding_window_view(grams[low:], high - low)[:count - size + 1:step]
-        for place in np.flatnonzero((later == grams[:count - size + 1:step, None]).any(axis=1)):
-            boundary = int(place) * step
-            before = min(boundary, step)
-            yield low, boundary, before, words[boundary - before:boundary + agree + high]
-
-
-def _z_function(words: list[int]) -> list[int]:
-    """For each place, how many words from there on equal those from the beginning on."""
-    count = len(words)
-    out, left, right = [count] + [0] * (count - 1), 0, 0
-    for i in range(1, count):
-        same = min(right - i, out[i - left]) if i < right else 0
-        while i + same < count and words[same] == words[i + same]:
-            same += 1
-        out[i] = same
-        if i + same > right:
-            left, right = i, i + same
+        step, size = agree // 2, _gram(agree)
+        own = grams[size][:count - size + 1:step]
+        later = np.lib.stride_tricks.sliding_window_view(
+            grams[size][low:], min(high - low, count - low))[:count - size + 1:step]
+        places = np.flatnonzero((later == own[:len(later), None]).any(axis=1)) * step
+        size = max(_TILE, 4 * agree)
+        for of_tile in np.split(places, np.flatnonzero(np.diff(places // size)) + 1) if len(places) else ():
+            first = max(int(of_tile[0]) - step, 0)
+            yield low, first, of_tile - first, words[first:of_tile[-1] + agree + high]
+
+
+def _z_function(words: list[int]) -> dict[int, int]:
+    """By place after the first, how many words from there on equal those from the beginning on.
+
+    Places where not even one word does are left out.
+    """
+    out: dict[int, int] = {}
+    count, left, right = len(words), 0, 0
+    for place in [place for place, word in enumerate(words) if word == words[0]][1:]:
+        same = min(right - place, out.get(place - left, 0)) if place < right else 0
+        if place + same >= right:
+            while place + same < count and words[same] == words[place + same]:
+                same += 1
+            left, right = place, place + same
+        out[place] = same
     return out
 
 
-def _intervals(low: int, boundary: int, before: int, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """(period, start, end): places around the boundary equal to those one period later."""
+def _around(boundary: int, low: int, words: list[int]) -> Iterator[tuple[int, int, int]]:
+    """(period, start, end): places at the boundary equal to those one period later."""
     high, agree = _octave(low)
-    step = agree // 2
-    size = min(_GRAM, agree - step)
-    window = words.tolist()
-    after = window[before:]
+    before, size = min(boundary, agree // 2), _gram(agree)
+    after = words[boundary:boundary + agree + high]
     ahead = _z_function(after)
-    periods = [p for p in range(low, min(high, len(after))) if ahead[p] >= size]
-    # The least period of each prefix: the first whose agreement reaches the prefix's end.
-    reach = np.maximum.accumulate(np.arange(1, len(after)) + np.array(ahead[1:], np.int64))
-    least = np.searchsorted(reach, periods) + 1
+    periods = [p for p, same in ahead.items() if low <= p < high and same >= size]
+    if not periods:
+        return
+    # The least period of a prefix is the first place from which words agree to its end.
+    places, ends = [], []
+    for place, same in ahead.items():
+        if not ends or place + same > ends[-1]:
+            places.append(place)
+            ends.append(place + same)
     # A stretch that repeats a shorter word sequence is found with that one's period.
-    periods = [p for p, shorter in zip(periods, least.tolist()) if shorter == p or p % shorter]
+    least = [places[bisect_left(ends, period)] for period in periods]
+    periods = [p for p, shorter in zip(periods, least) if shorter == p or p % shorter]
     if periods:
-        span = min(high, len(after))
-        back = _z_function(window[:before][::-1] + [-1] + window[:before + span][::-1])
+        last = boundary + min(high, len(after))
+        earlier = words[boundary - before:boundary][::-1]
+        back = _z_function(earlier + [-1] + words[boundary - before:last][::-1]) if before else {}
         for period in periods:
-            same_before = min(back[before + 1 + span - period], before)
+            same_before = min(back.get(before + 1 + last - boundary - period, 0), before)
             yield period, boundary - same_before, boundary + min(ahead[period], agree)
 
 
+def _intervals(low: int, first: int, boundaries: np.ndarray, words: np.ndarray) -> list[tuple[int, int, int]]:
+    """(period, start, end) of the tile's intervals, in words of the document."""
+    found: list[tuple[int, int, int]] = []
+    latest: dict[int, tuple[int, int]] = {}
+    window = words.tolist()
+    for boundary in boundaries.tolist():
+        for period, start, end in _around(boundary, low, window):
+            known = latest.get(period)
+            if known and start <= known[1]:
+                start = known[0]
+            elif known:
+                found.append((period, first + known[0], first + known[1]))
+            latest[period] = start, end
+    return found + [(period, first + start, first + end) for period, (start, end) in latest.items()]
+
+
 def _agreements(docs: DataFrame) -> DataFrame:
     """(id, key, period, start, end): what the tiles of all documents found."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names, held, size = ["id", "key", "low", "boundary", "before", "words"], [], 0
+        names, held, size = ["id", "key", "low", "first", "boundaries", "words"], [], 0
         for batch in batches:
             for name, key, text in zip(batch["id"], batch["key"], batch["text"]):
-                for low, boundary, before, words in _tiles(_words(text)):
-                    held.append((name, key, low, boundary, before, words))
-                    size += len(words)
+                for tile in _tiles(_words(text)):
+                    held.append((name, key, *tile))
+                    size += len(tile[-1])
                     if size > _HANDED_ON:
                         yield pd.DataFrame(held, columns=names)
                         held, size = [], 0
@@ -131,7 +168,7 @@ def _agreements(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame(found, columns=["id", "key", "period", "start", "end"])
 
     tiles = docs.mapInPandas(
-        cut, "id string, key long, low long, boundary long, before long, words array<int>")
+        cut, "id string, key long, low long, first long, boundaries array<int>, words array<int>")
     return tiles.mapInPandas(solve, "id string, key long, period long, start long, end long")
 
 
