@@ -15,6 +15,7 @@ from marketlake.operators import answers, approx, cleaning, enrich, quality
 from marketlake.functions.places import std_city, std_state, std_zip
 from marketlake.functions.dates import month_start
 from marketlake.plans.gold import write_fact
+from marketlake.operators.models import stored_model
 from marketlake.session import fresh_dir
 from marketlake.sources import catalog, parquet
 from marketlake.sources.tables import MARKET_TABLES
@@ -389,6 +390,5 @@ def low_score_risk(spark: SparkSession, root: str, model_dir: str | None = None)
     risk.labelled(features, m.fact_reviews).write.parquet(stage)
     rows = spark.read.parquet(stage)
     train, test = risk.split_by_purchase(rows)
-    model = risk.fit_low_score_model(train)
-    model.write().overwrite().save(model_dir or fresh_dir(spark, "low-score-model"))
+    model = stored_model(risk.fit_low_score_model(train), model_dir or fresh_dir(spark, "low-score-model"))
     return risk.score_orders(model, test)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from marketlake import jobs
@@ -41,6 +42,13 @@ def test_auc_on_later_orders(spark, data_dir, scale, tmp_path):
     assert (tmp_path / "model" / "metadata").exists()
 
 
+def test_scores_after_an_observed_write(spark, data_dir, tmp_path):
+    counted = Observation()  # stays with the session, as after a refresh of months
+    spark.range(3).observe(counted, F.count(F.lit(1)).alias("rows")).write.parquet(str(tmp_path / "rows"))
+    assert counted.get["rows"] == 3
+    assert jobs.low_score_risk(spark, f"{data_dir}/sf0.01").count() > 0
+
+
 def test_auc_helper():
     assert auc([(0.1, 0.0), (0.9, 1.0)]) == 1.0
     assert auc([(0.5, 0.0), (0.5, 1.0)]) == 0.5
