@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.model import Marketplace
-from marketlake.operators import answers, approx, cleaning, enrich, quality
+from marketlake.operators import answers, approx, cleaning, enrich, quality, restatements
 from marketlake.functions.places import std_city, std_state, std_zip
 from marketlake.functions.dates import month_start
 from marketlake.plans.gold import write_fact
@@ -238,6 +238,11 @@ def revenue_growth_by_month(spark: SparkSession, root: str) -> DataFrame:
     return answers.revenue_growth_by_month(monthly_revenue(spark, root))
 
 
+def revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
+    read = _m(spark, root).read
+    return restatements.revenue_restatements(read("shop_orders"), read("order_items"))
+
+
 def seller_monthly_rank(spark: SparkSession, root: str) -> DataFrame:
     return answers.seller_monthly_rank(_m(spark, root).fact_order_items)
 

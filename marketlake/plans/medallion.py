@@ -24,29 +24,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.plans.bronze import land_bronze
+from marketlake.plans.erase import LIST, apply_erasures
 from marketlake.plans.gold import build_gold
-from marketlake.plans.layout import layer_dir, table_dir
+from marketlake.plans.layout import LAYERS, layer_dir, table_dir
 from marketlake.plans.silver import build_silver
 from marketlake.sources.catalog import register_tables
-from marketlake.sources.parquet import parquet_sink
+from marketlake.sources.parquet import parquet_sink, rows_if_stored
 from marketlake.sources.tables import parquet_tables
 
-LAYERS = ("bronze", "silver", "gold")
-
 
 def run_medallion(spark: SparkSession, raw_dir: str, root: str,
                   layout: Mapping[str, Mapping] | None = None) -> DataFrame:
     """Bronze, Silver, Gold, then register each layer as a database of tables.
 
-    ``layout`` holds, by table, ``files`` and ``columns`` as in the module's example.
+    ``layout`` holds, by table, ``files`` and ``columns`` as in the module's example. People
+    on the stored list of erasures are cleared from what is landed.
     Returns (and stores as ``audit/medallion``) one row per layer and table:
     ``layer, table_name, rows_in, rows_out, quarantined, duplicates``.
     """
-    layout = layout or {}
-    bronze = land_bronze(spark, raw_dir, root,
-                         renames={t: part["columns"] for t, part in layout.items() if "columns" in part},
-                         files={t: part["files"] for t, part in layout.items() if "files" in part})
+    bronze = land_bronze(spark, raw_dir, root, layout=layout)
     parquet_sink(bronze, table_dir(root, "audit", "bronze"))
+    erasures = layer_dir(root, "erasures")
+    if not rows_if_stored(spark, erasures, LIST).isEmpty():
+        apply_erasures(spark, root, erasures)
     silver = build_silver(spark, parquet_tables(spark, layer_dir(root, "bronze"), ""), root)
     gold = build_gold(spark, parquet_tables(spark, layer_dir(root, "silver"), ""), root)
     for layer in LAYERS:

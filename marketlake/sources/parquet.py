@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,3 +42,13 @@ def parquet_scan(spark: SparkSession, uri: str, columns: Sequence[str] | None =
     if columns:
         df = df.select(*columns)
     return df
+
+
+def rows_if_stored(spark: SparkSession, uri: str, schema: str) -> DataFrame:
+    """The stored table, or no rows if nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(uri)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
