@@ -35,6 +35,12 @@ def _accent_table() -> tuple[str, str]:
 ACCENTED, UNACCENTED = _accent_table()
 
 
+def plain_text(col: Column | str) -> Column:
+    """Lower-case text without accents, also those written as marks of their own."""
+    c = F.translate(F.lower(F.col(col) if isinstance(col, str) else col), ACCENTED, UNACCENTED)
+    return F.regexp_replace(c, r"\p{M}+", "")
+
+
 def trim_white(col: Column) -> Column:
     """Text without white space of any kind (tabs, non-breaking spaces) at its ends."""
     return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.model import Marketplace
-from marketlake.operators import answers, approx, cleaning, enrich, quality, restatements
+from marketlake.operators import answers, approx, cleaning, demand, enrich, phrases, quality, restatements
 from marketlake.functions.places import std_city, std_state, std_zip
 from marketlake.functions.dates import month_start
 from marketlake.plans.gold import write_fact
@@ -326,6 +326,13 @@ def reconcile_payments(spark: SparkSession, root: str) -> DataFrame:
     return quality.reconcile_payments(read("order_items"), read("order_payments"))
 
 
+def complaint_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Phrases of low reviews against those of other reviews, by category."""
+    m = _m(spark, root)
+    reviews = cleaning.latest_reviews(m.read("order_reviews"), texts=["comment"]).where("has_comment")
+    return phrases.complaint_phrases(reviews, m.bridge)
+
+
 # Approximate reports ------------------------------------------------------
 def approx_people_by_state_month(spark: SparkSession, root: str) -> DataFrame:
     m = _m(spark, root)
@@ -397,3 +404,35 @@ def low_score_risk(spark: SparkSession, root: str, model_dir: str | None = None)
     train, test = risk.split_by_purchase(rows)
     model = stored_model(risk.fit_low_score_model(train), model_dir or fresh_dir(spark, "low-score-model"))
     return risk.score_orders(model, test)
+
+
+def set_promised_dates(spark: SparkSession, root: str, model_dir: str | None = None,
+                       before: str = "2018-05-01") -> DataFrame:
+    """Days to promise on orders purchased from ``before`` on, learned from earlier deliveries."""
+    from marketlake.operators import promises
+    m = _m(spark, root)
+    stage = fresh_dir(spark, "purchases")
+    promises.purchase_features(m.orders, m.fact_order_items, m.dim_seller,
+                               m.dim_customer).write.parquet(stage)
+    rows = spark.read.parquet(stage)
+    model = stored_model(promises.fit_promises(rows, before), model_dir or fresh_dir(spark, "promise-model"))
+    return model.transform(rows.where(F.col("purchase_date") >= before)).select("order_id", "promised_days")
+
+
+def forecast_category_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Items to expect per category in each of the last eight complete weeks."""
+    m = _m(spark, root)
+    return demand.forecast_category_demand(m.fact_order_items, m.dim_product)
+
+
+def customer_segments(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    """Everyone who bought, in five segments by recency, number of orders and money spent."""
+    from marketlake.operators import segments
+    m = _m(spark, root)
+    stage = fresh_dir(spark, "buyer-measures")
+    segments.buyer_measures(m.orders, m.items, m.canonical).write.parquet(stage)
+    people = segments.with_recency(spark.read.parquet(stage))
+    if people.isEmpty():
+        return people.withColumn("segment", F.lit(None).cast("int"))
+    model = stored_model(segments.fit_segments(people), model_dir or fresh_dir(spark, "segment-model"))
+    return segments.in_segments(model, people)

@@ -145,8 +145,8 @@ def valid_score(col: Column | str = "score") -> Column:
     return c.between(1, 5)
 
 
-def latest_reviews(order_reviews: DataFrame) -> DataFrame:
-    """One valid review per order: the latest answered survey.
+def latest_reviews(order_reviews: DataFrame, texts: Sequence[str] = ()) -> DataFrame:
+    """One valid review per order: the latest answered survey, with its ``texts`` if any are named.
 
     Valid means a score from 1 to 5. The survivor has the greatest
     ``answered_at``, then ``created_at``, then ``review_id``. A review id shared
@@ -154,10 +154,10 @@ def latest_reviews(order_reviews: DataFrame) -> DataFrame:
     """
     rows = order_reviews.where(valid_score()).select(
         "order_id", "answered_at", "created_at", "review_id", "score",
-        has_text("comment").alias("has_comment"))
+        has_text("comment").alias("has_comment"), *texts)
     best = dedup_by_key(rows, ["order_id"], ["answered_at", "created_at", "review_id"])
     return best.select("order_id", "review_id", "score", "has_comment", "created_at",
-                       "answered_at")
+                       "answered_at", *texts)
 
 
 def unique_buyers(buyers: DataFrame) -> DataFrame:
