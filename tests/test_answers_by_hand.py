@@ -8,6 +8,7 @@ import pytest
 
 from marketlake.model import Marketplace
 from marketlake.operators import answers
+from marketlake.operators.restatements import revenue_restatements
 from tests.tables import buyer, item, make, order, payment, reader, review, ts
 
 JAN, FEB = date(2018, 1, 1), date(2018, 2, 1)
@@ -63,3 +64,15 @@ def reports(spark):
 def test_report(reports, name):
     got = sorted((tuple(r) for r in reports[name].collect()), key=lambda row: str(row[:2]))
     assert got == EXPECTED[name]
+
+
+def test_restated_revenue_follows_the_versions_known_then(spark):
+    tables = make(spark, shop_orders=[
+        order("o1", purchased=FIRST), order("o1", status="canceled", purchased=FIRST, updated="2018-03-05 00:00:00"),
+        order("o2", purchased="2018-01-31 23:00:00", updated="2018-02-01 00:00:00"), order("o3", purchased=SECOND)],
+        order_items=[item("o1", 1), item("o1", 1), item("o2", 1, price=5.0), item("o2", 2, price=-1.0)])
+    got = revenue_restatements(tables["shop_orders"], tables["order_items"])
+    mar, apr = date(2018, 3, 1), date(2018, 4, 1)
+    assert sorted(tuple(r) for r in got.collect()) == [
+        (FEB, JAN, 1, 10, None), (mar, JAN, 2, 15, 5), (mar, FEB, 0, 0, None),
+        (apr, JAN, 1, 5, -10), (apr, FEB, 0, 0, 0)]

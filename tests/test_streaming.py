@@ -5,9 +5,10 @@ from __future__ import annotations
 import shutil
 
 from marketlake.streaming.ingest import ingest_new_files
+from marketlake.streaming.late import stream_late_shipments
 from marketlake.streaming.orders import stream_current_orders, stream_daily_orders
 from marketlake.streaming.reviews import stream_review_dedup
-from tests.tables import SCHEMAS, make, order, review
+from tests.tables import SCHEMAS, item, make, order, review
 
 
 def land(spark, df, folder, name):
@@ -60,3 +61,28 @@ def test_ingest_only_new_files(spark, tmp_path):
     got = sorted(tuple(r) for r in spark.read.parquet(bronze).select("id", "v", "source_file").collect())
     assert got == [("1", "x", "a.csv"), ("2", " y ", "a.csv"), ("3", "z", "b.csv")]
     assert make(spark)["shop_orders"].count() == 0
+
+
+def test_late_shipments_are_corrected_and_withdrawn(spark, tmp_path):
+    orders = [order("o1", status="approved"),  # shipped late, as a later row tells
+              order("o1", status="shipped", shipped="2018-01-16 00:00:00", updated="2018-01-16 00:00:00"),
+              order("o2", shipped="2018-01-16 00:00:00", updated="2018-01-16 00:00:00"),  # corrected to in time
+              order("o2", shipped="2018-01-14 00:00:00", updated="2018-01-17 00:00:00"),
+              order("o3", status=" Created"), order("o4", status="canceled"),
+              order("o5", updated="2018-02-01 00:00:00", shipped="2018-01-15 00:00:00")]
+    items = [item("o1", 1), item("o1", 2, seller="s2"), item("o2", 1), item("o3", 1), item("o4", 1),
+             item("o5", 1), item("o9", 1)]
+    want = [("o1", "s1", "late"), ("o1", "s2", "late"), ("o3", "s1", "open")]
+    for split, (first, second) in enumerate([((orders[:3], items[2:]), (orders[3:], items[:2] + items[2:3])),
+                                             ((orders[3:] + orders[:1], []), (orders[1:3], items))]):
+        base = tmp_path / str(split)
+        feeds = {"shop_orders": base / "orders", "order_items": base / "items"}
+        for no, batch in enumerate((first, second)):
+            for (name, feed), rows in zip(feeds.items(), batch):
+                feed.mkdir(parents=True, exist_ok=True)
+                land(spark, spark.createDataFrame(rows, SCHEMAS[name]), str(feed), f"{no:03d}")
+        for stop in (1, None):
+            found = stream_late_shipments(
+                spark, *[spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", 1).parquet(str(feed))
+                         for name, feed in feeds.items()], str(base / "t"), str(base / "c"), stop)
+        assert sorted((r.order_id, r.seller_id, r.state) for r in found.collect()) == want
