@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.plans.current_orders import next_version, version_path
+from marketlake.plans.versions import next_version, version_path
 from marketlake.sources.parquet import parquet_sink
 
 BUCKETS = 64

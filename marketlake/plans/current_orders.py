@@ -1,11 +1,7 @@
 """A stored current-orders table that merges batches of order versions.
 
-Each merge writes a new version of the table (``<table>/v=<n>``) from the
-previous committed version and the batch, keeping the newest version of each
-order; a small commit record (``<table>/commits/v=<n>``) is written only
-after the data, so readers never see a half-written version. Versions are
-derived deterministically, so repeating a merge (or a streaming batch after a
-failure) writes the same rows again.
+Orders lie in buckets of their id (see ``marketlake.plans.buckets``), so a batch rewrites
+only the buckets that its orders fall into.
 """
 
 from __future__ import annotations
@@ -14,35 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators.cleaning import ORDER_COLUMNS, clean_status
-from marketlake.sources.files import child_names
+from marketlake.plans.buckets import merge_buckets, read_buckets
 
-VERSION_DIGITS = 12
+ORDERS = ", ".join(f"{c} {'timestamp_ntz' if c.endswith('_at') else 'string'}" for c in ORDER_COLUMNS)
 
 
-def _versions(spark: SparkSession, table: str) -> list[int]:
-    try:
-        entries = child_names(spark, f"{table.rstrip('/')}/commits")
-    except Exception as err:  # no commit yet: the folder does not exist
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return []
-        raise
-    return sorted(int(name.split("=", 1)[1]) for name, _ in entries if name.startswith("v="))
-
-
-def next_version(spark: SparkSession, table: str) -> int:
-    """One more than the latest committed version; 0 for a new table."""
-    known = _versions(spark, table)
-    return known[-1] + 1 if known else 0
-
-
-def version_path(table: str, version: int) -> str:
-    return f"{table.rstrip('/')}/v={version:0{VERSION_DIGITS}d}"
-
-
-def read_current(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
-    """The latest committed version (older than ``before`` if given), or None."""
-    versions = [v for v in _versions(spark, table) if before is None or v < before]
-    return spark.read.parquet(version_path(table, versions[-1])) if versions else None
+def read_current(spark: SparkSession, table: str) -> DataFrame:
+    """One row per order as the latest merge left it; no rows before the first one."""
+    return read_buckets(spark, table, ORDERS)
 
 
 def newest_versions(orders: DataFrame) -> DataFrame:
@@ -54,30 +29,12 @@ def newest_versions(orders: DataFrame) -> DataFrame:
             .select("order_id", *[F.col(f"v.{c}").alias(c) for c in ORDER_COLUMNS[1:]]))
 
 
-def merge_orders(spark: SparkSession, table: str, batch: DataFrame,
-                 version: int | None = None) -> DataFrame:
-    """Merge ``batch`` into the stored table; return the new committed version.
+def merge_orders(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
+    """Merge ``batch`` into the stored table; return the table after it.
 
     An incoming row older than the stored one leaves the order unchanged and
     exact copies are harmless, so merging a batch twice, or batches in any
     order, gives the same table.
     """
-    if version is None:
-        version = next_version(spark, table)
-    current = read_current(spark, table, before=version)
-    rows = batch.select(*ORDER_COLUMNS)
-    if current is not None:
-        rows = current.select(*ORDER_COLUMNS).unionByName(rows)
-    write_version(spark, table, newest_versions(rows), version)
-    return spark.read.parquet(version_path(table, version))
-
-
-def write_version(spark: SparkSession, table: str, df: DataFrame, version: int) -> None:
-    """Write ``df`` as ``version`` of ``table``, then its commit record.
-
-    Writing the same version again replaces it; a write cut short leaves no
-    commit record, so ``read_current`` keeps returning the previous version.
-    """
-    df.write.mode("overwrite").parquet(version_path(table, version))
-    (spark.range(1).select(F.lit(version).alias("version"))
-     .write.mode("overwrite").parquet(f"{table.rstrip('/')}/commits/v={version:0{VERSION_DIGITS}d}"))
+    merge_buckets(table, batch.select(*ORDER_COLUMNS), "order_id", ORDERS, newest_versions)
+    return read_current(spark, table)

@@ -1,7 +1,8 @@
 """Rebuilding single purchase months of the Gold facts.
 
-Late or changed orders touch a few months. Only those months of each fact are
-recomputed from Silver and written with dynamic partition overwrite; other
+Late or changed orders touch a few months. The orders of those months are picked
+first, then their items, payments and reviews, and only these rows are joined and
+grouped into facts. They are written with dynamic partition overwrite; other
 months keep their files. A month whose rows all moved away is overwritten
 with an empty file set. Dimensions, the bridge and the answers are then
 rebuilt from the stored facts.
@@ -42,11 +43,18 @@ def refresh_months(spark: SparkSession, silver: TableReader, root: str,
     Returns the refreshed ``fact_order_items``.
     """
     months = sorted(set(months))
-    m = SilverMarketplace(silver)
     wanted = [F.lit(x).cast("date") for x in months]
+
+    def of_months(table: str) -> DataFrame:
+        orders = silver("shop_orders").where(month_start("purchased_at").isin(*wanted))
+        if table == "shop_orders":
+            return orders
+        return silver(table).join(orders.select("order_id"), "order_id", "left_semi")
+
+    m = SilverMarketplace(of_months)
     for name in FACTS if months else ():
         path = table_dir(root, "gold", name)
-        fresh = getattr(m, name).where(F.col(MONTH).isin(*wanted))
+        fresh = getattr(m, name)
         rows = Observation()  # per month, counted while the rows are written
         write_fact(fresh.observe(rows, *[F.count_if(F.col(MONTH) == day).alias(month)
                                          for month, day in zip(months, wanted)]), path, dynamic=True)
@@ -57,6 +65,6 @@ def refresh_months(spark: SparkSession, silver: TableReader, root: str,
         for month in months:
             if month in present and not rows.get[month]:
                 empty.write.mode("overwrite").parquet(f"{path}/{MONTH}={month}")
-    write_dimensions_and_bridge(spark, m, root)
+    write_dimensions_and_bridge(spark, SilverMarketplace(silver), root)
     write_answers(spark, root)
     return gold_reader(spark, root)("fact_order_items")

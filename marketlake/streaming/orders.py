@@ -5,20 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.plans.current_orders import merge_orders, next_version, read_current, write_version
+from marketlake.plans.current_orders import merge_orders, read_current
+from marketlake.plans.versions import read_version, write_version
 from marketlake.streaming.control import run_until
 
 DAY_COUNTS = "day date, order_count bigint"
 
 
 def stream_current_orders(spark: SparkSession, feed: DataFrame, table: str, checkpoint: str,
-                          stop_after_batches: int | None = None) -> DataFrame | None:
+                          stop_after_batches: int | None = None) -> DataFrame:
     """Keep ``table`` (see ``marketlake.plans.current_orders``) current from a stream of versions.
 
-    Each micro-batch is merged into the stored table as its next version,
-    whatever wrote the ones before: a late version older than the stored one
-    changes nothing, and neither does a batch replayed after a failure. Returns the current
-    table after the run.
+    Each micro-batch is merged into the stored table, whatever wrote the orders there: a late
+    version older than the stored one changes nothing, and neither does a batch replayed after
+    a failure. Returns the current table after the run.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_orders(batch.sparkSession, table, batch)
@@ -46,11 +46,11 @@ def stream_daily_orders(spark: SparkSession, feed: DataFrame, table: str, checkp
             .groupBy("day").agg(F.count(F.lit(1)).alias("order_count")))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch.sparkSession, table, batch, next_version(batch.sparkSession, table))
+        write_version(batch.sparkSession, table, batch)
 
     query = (days.writeStream.outputMode("complete").foreachBatch(store)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     run_until(query, stop_after_batches)
-    current = read_current(spark, table)
-    return current if current is not None else spark.createDataFrame([], DAY_COUNTS)
+    counts = read_version(spark, table)
+    return counts if counts is not None else spark.createDataFrame([], DAY_COUNTS)

@@ -120,7 +120,7 @@ def test_flat_exports_with_other_names_and_line_breaks(spark, scratch):
     with open(f"{scratch}/raw/all_sellers.csv", "w") as out:
         out.write('id,zip_code,city,state\ns1,1001,"sao\npaulo",SP\ns2,1002,x,SP\n')
     got = land_bronze(spark, f"{scratch}/raw", f"{scratch}/lake", ["sellers"],
-                      {"sellers": {"seller_id": "id"}}, {"sellers": "all_sellers*.csv"})
+                      {"sellers": {"columns": {"seller_id": "id"}, "files": "all_sellers*.csv"}})
     assert [tuple(r) for r in got.collect()] == [("sellers", 1, 2, 0)]
     landed = spark.read.parquet(f"{scratch}/lake/bronze/sellers").where("seller_id = 's1'")
     assert landed.first().city == "sao\npaulo"
