@@ -6,13 +6,14 @@ import os
 from datetime import datetime
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from marketlake.operators.cleaning import standardize_places, unique_buyers
 from marketlake.operators.quality import duplicate_report, reconcile_payments
-from marketlake.plans.bronze import land_bronze
+from marketlake.plans.bronze import land_bronze, land_table
 from marketlake.plans.current_orders import ORDER_COLUMNS, merge_orders, read_current
 from marketlake.plans.gold import build_gold, gold_reader
+from marketlake.plans.onboard import file_header
 from marketlake.plans.refresh import refresh_months
 from marketlake.plans.silver import build_silver, silver_rows, stage_table
 from marketlake.sources.catalog import register_tables
@@ -141,3 +142,18 @@ def test_a_shop_without_reviews_until_later(spark, scratch):
                    ["2018-01-01"])
     fact = gold_reader(spark, f"{scratch}/lake")("fact_reviews")
     assert [(r.review_id, str(r.purchase_month)) for r in fact.collect()] == [("r1", "2018-01-01")]
+
+
+def test_downloads_are_told_by_their_headers(spark, scratch):
+    for name, header in (("turned", "src_state,src_city,src_zip,src_id"), ("cased", "src_State,src_city,src_zip,src_id"),
+                         ("short", "src_state,src_city,src_zip")):
+        with open(f"{scratch}/{name}.csv", "w") as out:
+            out.write(header + "\nSP,x,1001,s1\n")
+    names = {"src_id": "seller_id", "src_zip": "zip_code", "src_city": "city", "src_state": "state"}
+    header = file_header(spark, f"{scratch}/turned.csv", names, "sellers")
+    land_table(spark, scratch, f"{scratch}/lake", "sellers", {c: h for h, c in names.items()}, "turned.csv", header)
+    row = spark.read.parquet(f"{scratch}/lake/bronze/sellers").first()
+    assert tuple(row) == ("s1", "1001", "x", "SP", None, "turned.csv")
+    for wrong in ("cased", "short", "missing"):
+        with pytest.raises((ValueError, AnalysisException), match=f"{wrong}.csv"):
+            file_header(spark, f"{scratch}/{wrong}.csv", names, "sellers")
