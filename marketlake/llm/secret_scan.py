@@ -1,13 +1,15 @@
 """Secrets in texts: a trigram index narrows the texts that each rule searches.
 
 Every rule's pattern is turned into a Boolean query of trigrams that any match
-must contain. The index has one posting list per trigram, held as bits: a row
-keeps its own bit of every list, so intersecting lists is a logical AND inside
-the scan, and neither texts nor lists are shuffled. Only the rows that satisfy a
-rule's query are searched with its pattern; a rule whose pattern promises no
-trigram searches every row.
-
-A NULL text counts as empty. Spans are in code points, the end exclusive.
+must contain. The index lists, for each trigram of these queries, the documents that
+hold it. Its lists are intersected and united document by document, so a trigram that
+a third of all documents hold is never gathered in one place. Only the documents that
+satisfy a rule's query are searched with its pattern; a rule whose pattern promises no
+trigram searches every document.
+
+Defined results: a NULL text counts as empty and has no secrets, repeated rows each get
+theirs, an empty table gives an empty one. A column ``secrets`` of the input is replaced.
+Spans are in code points, the end exclusive.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from re import _parser as parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.llm.common import own_columns, packed, stored
 from marketlake.llm.spans import find_spans, labelled
 
 
@@ -84,21 +87,32 @@ def _trigrams(query: tuple | str | None) -> set[str]:
     return {query} if query else set()
 
 
-def with_postings(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
-    """``docs`` with ``postings``: for each trigram of the rules, whether it occurs."""
+def postings(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """The inverted index: ``gram`` and ``key`` of each document that holds it."""
     grams = sorted(set().union(*(_trigrams(trigram_query(rule.pattern)) for rule in rules)))
-    low = F.lower(F.coalesce("text", F.lit("")))
-    bits = [F.contains(low, F.lit(gram)).alias(f"t{number}") for number, gram in enumerate(grams)]
-    return docs.withColumn("postings", F.struct(*bits, F.lit(True).alias("every")))
+    low = F.lower("text")
+    held = F.array(*[F.when(F.contains(low, F.lit(gram)), F.lit(gram)) for gram in grams]).cast("array<string>")
+    return docs.select(_key(), F.explode(F.array_compact(held)).alias("gram"))
+
 
+def _key() -> Column:
+    """Tells documents apart; should two share it, both are searched for what either promises."""
+    return F.xxhash64("doc_id", "text").alias("key")
 
-def _holds(query: tuple | str | None, names: dict[str, str]) -> Column:
-    if query is None:
-        return F.lit(True)
+
+def _satisfied(query: tuple | str) -> Column:
     if isinstance(query, str):
-        return F.col(f"postings.{names[query]}")
-    parts = [_holds(part, names) for part in query[1:]]
-    return reduce(lambda a, b: a & b if query[0] == "and" else a | b, parts)
+        return F.array_contains("grams", query)
+    return reduce(lambda a, b: a & b if query[0] == "and" else a | b, map(_satisfied, query[1:]))
+
+
+def candidates(index: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """``key`` and ``rules``, the numbers of the rules whose trigram queries it satisfies."""
+    queries = [trigram_query(rule.pattern) for rule in rules]
+    numbers = F.array(*[F.when(_satisfied(query), F.lit(number)) for number, query in enumerate(queries)
+                        if query is not None]).cast("array<int>")
+    return (index.groupBy("key").agg(F.collect_set("gram").alias("grams"))
+            .select("key", F.array_compact(numbers).alias("rules")).where(F.size("rules") > 0))
 
 
 def _long_enough(spans: Column, least: int) -> Column:
@@ -107,15 +121,16 @@ def _long_enough(spans: Column, least: int) -> Column:
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES) -> DataFrame:
     """``docs`` with ``secrets``: start, order, end, kind and value, by start, then rule."""
-    queries = [trigram_query(rule.pattern) for rule in rules]
-    names = {gram: f"t{n}" for n, gram in enumerate(sorted(set().union(*map(_trigrams, queries))))}
-    text, found = F.coalesce("text", F.lit("")), []
-    for order, (rule, query) in enumerate(zip(rules, queries)):
-        spans = labelled(_long_enough(find_spans(text, rule.pattern, rule.group), rule.least),
+    index = stored(postings(docs, rules), "trigrams")
+    rows = packed(docs, F.coalesce("text", F.lit("")).alias("text"), _key())
+    found = []
+    for order, rule in enumerate(rules):
+        spans = labelled(_long_enough(find_spans(F.col("text"), rule.pattern, rule.group), rule.least),
                          rule.kind, order)
-        found.append(F.when(_holds(query, names), spans).otherwise(spans_none()))
-    return (with_postings(docs, rules)
-            .withColumn("secrets", F.array_sort(F.concat(*found))).drop("postings"))
+        promised = trigram_query(rule.pattern) is not None
+        found.append(F.when(F.array_contains("rules", order), spans).otherwise(spans_none()) if promised else spans)
+    return (rows.join(candidates(index, rules), "key", "left")
+            .select(*own_columns(docs, "secrets"), F.array_sort(F.concat(*found)).alias("secrets")))
 
 
 def spans_none() -> Column:

@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from marketlake.llm import exact_dedup, language, mixing, near_dedup, pii
+from marketlake.llm import exact_dedup, language, mixing, near_dedup, pii, secret_scan
 
 NAMES = ("_id _key _found id key digest doc position epoch order whole chunk start n size rows slots "
-         "lang_pred score found sanitised node kept salt rank content").split()
+         "lang_pred score found sanitised secrets postings rules grams node kept salt rank content").split()
 
 
 @pytest.mark.parametrize("operator,added", [
@@ -17,6 +17,7 @@ NAMES = ("_id _key _found id key digest doc position epoch order whole chunk sta
     (lambda docs: language.identify_languages(docs, language.fit_languages(docs)), {"lang_pred", "score"}),
     (exact_dedup.drop_exact_duplicates, set()),
     (near_dedup.drop_near_duplicates, set()),
+    (secret_scan.find_secrets, {"secrets"}),
     (lambda docs: pii.sanitise(docs, pii.find_personal_data(docs)), {"sanitised"}),
 ])
 def test_other_columns_are_kept(spark, operator, added):
