@@ -1,10 +1,12 @@
 """Interleaving sources at target weights by Pfair scheduling.
 
-A source's documents are cut into blocks. Block k of a source with weight w may
-run from slot floor(k / w) and must run before slot ceil((k + 1) / w); serving
-the released block with the earliest deadline keeps every source within less
-than one block of its share after every slot. The whole mix is scheduled on the
-driver, one number per block, and each document looks its position up.
+A source's documents are cut into half blocks. Half block k of a source with weight w
+may run from slot floor(k / w) and must run before slot ceil((k + 1) / w); the released
+one with the earliest deadline is served. This is done twice. A bounded number of long
+frames first share out how many half blocks each source has in them; then each frame
+orders its own, in any task. Either step leaves a source less than half a block off, so
+it stays within less than one block of its target share after every slot, however long
+the mix.
 
 Every document appears at least once. The mix ends when the source that is
 slowest to run through has appeared whole; sources that finish sooner start
@@ -15,49 +17,73 @@ own, repeated rows are separate documents, an empty table gives an empty mix.
 from __future__ import annotations
 
 import heapq
-from array import array
+from collections.abc import Iterator
 from fractions import Fraction
+from itertools import islice
 from math import lcm
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from marketlake.llm.common import own_columns, packed, text_key
+from marketlake.llm.common import own_columns, packed, stored, text_key
 
-_PART = 1000  # blocks of a source whose slots are looked up together
+FRAME, FRAMES = 4096, 1000  # least slots of a frame, most frames of a mix
 _CHUNK = 4096  # documents of a source numbered by one task, about
 
 
-def shares(weights: dict) -> dict:
+def shares(weights: list) -> list[int]:
     """Whole numbers in exactly the proportion of the weights."""
-    exact = {source: Fraction(weight) for source, weight in weights.items()}
-    common = lcm(*(weight.denominator for weight in exact.values()))
-    return {source: int(weight * common) for source, weight in exact.items()}
+    exact = [Fraction(weight) for weight in weights]
+    common = lcm(*(weight.denominator for weight in exact))
+    return [int(weight * common) for weight in exact]
+
+
+def frames(whole: list[int], end: int, length: int) -> Iterator[tuple[int, list[int], list[int]]]:
+    """First slot of each frame, half blocks of each source before it and within it."""
+    cycle, before = sum(whole), [0] * len(whole)
+    for start in range(0, end, length):
+        stop = min(start + length, end)
+        after = [max(done, share * stop // cycle) for done, share in zip(before, whole)]
+        # A half block whose time spans the end of the frame may run in it; the most urgent ones do.
+        spanning = [(-(-(done + 1) * cycle // share), source)
+                    for source, (done, share) in enumerate(zip(after, whole)) if done * cycle < share * stop]
+        for _, source in heapq.nsmallest(stop - sum(after), spanning):
+            after[source] += 1
+        yield start, before, [late - early for late, early in zip(after, before)]
+        before = after
+
+
+def schedule(start: int, before: list[int], due: list[int]) -> Iterator[tuple[int, int, int]]:
+    """Source, number within the source and slot of each half block of one frame."""
+    length = sum(due)
+    waiting = [(0, -(-length // count), source, 0) for source, count in enumerate(due) if count]
+    heapq.heapify(waiting)
+    ready = []
+    for slot in range(length):
+        while waiting and waiting[0][0] <= slot:
+            heapq.heappush(ready, heapq.heappop(waiting)[1:])
+        _, source, number = heapq.heappop(ready)
+        yield source, before[source] + number, start + slot
+        number += 1
+        if number < due[source]:
+            heapq.heappush(waiting, (number * length // due[source],
+                                     -(-(number + 1) * length // due[source]), source, number))
 
 
-def schedule(whole: dict, blocks: dict) -> dict:
-    """For each source the slots of its blocks, until every source has had its ``blocks``.
+def _slots(spark: SparkSession, names: list[str], plan: list[tuple]) -> DataFrame:
+    """``source``, ``half`` and ``slot`` of the whole mix, each frame scheduled in a task."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start, before, due in zip(batch["start"].tolist(), batch["before"], batch["due"]):
+                halves = schedule(start, before.tolist(), due.tolist())
+                while rows := list(islice(halves, 100_000)):
+                    yield pd.DataFrame([(names[source], half, slot) for source, half, slot in rows],
+                                       columns=["source", "half", "slot"])
 
-    ``whole`` has the weights as whole numbers.
-    """
-    cycle = sum(whole.values())
-    named = sorted(whole, key=lambda source: (source is not None, str(source)))
-    waiting = [(0, -(-cycle // whole[source]), number, source) for number, source in enumerate(named)]
-    heapq.heapify(waiting)
-    ready, out = [], {source: array("q") for source in whole}
-    slot, short = 0, len(whole)
-    while short:
-        while waiting and waiting[0][0] <= slot:
-            release, deadline, number, source = heapq.heappop(waiting)
-            heapq.heappush(ready, (deadline, number, source))
-        _, number, source = heapq.heappop(ready)
-        out[source].append(slot)
-        done, share = len(out[source]), whole[source]
-        short -= done == blocks[source]
-        heapq.heappush(waiting, (done * cycle // share, -(-(done + 1) * cycle // share), number, source))
-        slot += 1
-    return out
+    return (spark.createDataFrame(plan, "start long, before array<long>, due array<long>")
+            .mapInPandas(run, "source string, half long, slot long"))
 
 
 def _numbered(docs: DataFrame, by: str, total: int) -> DataFrame:
@@ -82,23 +108,26 @@ def _placed(docs: DataFrame, weights: dict | None, by: str, temperature: float,
     sizes = {row[0]: row["count"] for row in docs.groupBy(by).count().collect()}
     if not sizes:
         return packed(docs, F.lit(0).cast("long").alias("position"), F.lit(0).cast("long").alias("epoch"))
-    weights = {s: weights[s] if weights else n**temperature for s, n in sizes.items()}
-    slots = schedule(shares(weights), {s: -(-n // block) for s, n in sizes.items()})
-    names = {source: "" if source is None else f"={source}" for source in sizes}
+    half = max(1, block // 2)
+    whole = shares([weights[s] if weights else n**temperature for s, n in sizes.items()])
+    end = max(-(-(-(-n // half) * sum(whole)) // share) for n, share in zip(sizes.values(), whole))
+    plan = list(frames(whole, end, max(FRAME, -(-end // FRAMES))))
+    halves = [early + due for early, due in zip(*plan[-1][1:])]
+    names = ["" if source is None else f"={source}" for source in sizes]
     spark = docs.sparkSession
+    # One row per source, as the driver has them already.
     totals = F.broadcast(spark.createDataFrame(
-        [(names[s], n, len(slots[s]) * block) for s, n in sizes.items()], "source string, size long, rows long"))
-    plan = F.broadcast(spark.createDataFrame(
-        [(names[s], at // _PART, own[at:at + _PART].tolist()) for s, own in slots.items()
-         for at in range(0, len(own), _PART)], "source string, part long, slots array<long>"))
+        [(name, n, count * half) for name, n, count in zip(names, sizes.values(), halves)],
+        "source string, size long, rows long"))
     row = F.col("epoch") * F.col("size") + F.col("n")
     last = F.floor((F.col("rows") - 1 - F.col("n")) / F.col("size"))
-    slot = F.element_at("slots", (F.floor(F.col("row") / block) % _PART + 1).cast("int"))
+    # Written first, so that Spark knows its size and sends it to every task only if it is small.
+    slots = stored(_slots(spark, names, plan), "slots")
     return (_numbered(docs, by, sum(sizes.values())).join(totals, "source")
             .withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), last)))
-            .withColumn("row", row).withColumn("part", F.floor(F.col("row") / (block * _PART)))
-            .join(plan, ["source", "part"])
-            .withColumn("position", slot * block + F.col("row") % block)
+            .withColumn("row", row).withColumn("half", F.floor(F.col("row") / half))
+            .join(slots, ["source", "half"])
+            .withColumn("position", F.col("slot") * half + F.col("row") % half)
             .select("doc", "position", "epoch"))
 
 
@@ -107,8 +136,10 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, by: str = "source"
     """``docs`` with ``position`` (0, 1, 2 ... in mixed order) and ``epoch``.
 
     ``weights`` maps every source to a positive number; without it a source
-    weighs its number of documents to the power ``temperature``. Columns of
-    ``docs`` with one of the new names are replaced.
+    weighs its number of documents to the power ``temperature``. ``block`` is the
+    number of documents that a source may be off its share; a block of one cannot
+    be halved and allows two. Columns of ``docs`` with one of the new names are
+    replaced.
     """
     return _placed(docs, weights, by, temperature, block).select(
         *own_columns(docs, "position", "epoch"), "position", "epoch")

@@ -2,37 +2,40 @@
 
 from __future__ import annotations
 
-import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from marketlake.llm import mixing
 from marketlake.llm.chat import escape, format_conversations, read_back, read_turns, unescape
-from marketlake.llm.mixing import in_mixed_order, mix_sources, schedule, shares
+from marketlake.llm.mixing import frames, in_mixed_order, mix_sources, schedule, shares
 from marketlake.llm.neighbours import nearest
 from tests.llm import brute
 
 
+def _most_off(weights: list, end: int, frame: int) -> float:
+    """The greatest distance of any source from its share, in blocks of two halves."""
+    plan = [row for part in frames(shares(weights), end, frame) for row in schedule(*part)]
+    assert [slot for _, _, slot in plan] == list(range(end))
+    worst = 0.0
+    for source, weight in enumerate(weights):
+        own = [(number, slot) for other, number, slot in plan if other == source]
+        assert [number for number, _ in own] == list(range(len(own)))
+        done = np.searchsorted([slot for _, slot in own], np.arange(end + 1))
+        worst = max(worst, np.abs(done - np.arange(end + 1) * (weight / sum(weights))).max() / 2)
+    return worst
+
+
 def test_schedule_stays_within_one_block():
-    for weights in ({"a": 1, "b": 1}, {"a": 5, "b": 3, "c": 1.5, None: 0.001}, {x: x + 1 for x in range(40)}):
-        total = sum(weights.values())
-        plan = schedule(shares(weights), {s: math.ceil(1000 * w / total) for s, w in weights.items()})
-        end = sum(map(len, plan.values()))
-        assert end >= 1000 and sorted(s for own in plan.values() for s in own) == list(range(end))
-        for source, own in plan.items():
-            done = np.searchsorted(own, np.arange(end + 1))
-            assert np.abs(done - np.arange(end + 1) * weights[source] / total).max() < 1
+    for weights in ([1, 1], [5, 3, 1.5, 0.001], [x + 1 for x in range(40)], [0.4, 0.1, 0.4, 0.1]):
+        for end, frame in ((1000, 1000), (1000, 7), (1003, 64), (5, 1)):
+            assert _most_off(weights, end, frame) < 1
 
 
 def test_schedule_keeps_to_the_target_weights():
-    weights = {"a": 10_000_000**0.7, "b": 5_000_000**0.7, "c": 20**0.7}
-    total = sum(weights.values())
-    plan = schedule(shares(weights), {"a": 60_000, "b": 1, "c": 2})
-    end = sum(map(len, plan.values()))
-    for source, own in plan.items():
-        done = np.searchsorted(own, np.arange(end + 1))
-        assert np.abs(done - np.arange(end + 1) * (weights[source] / total)).max() < 1
+    assert _most_off([10_000_000**0.7, 5_000_000**0.7, 20**0.7], 100_000, 4096) < 1
 
 
 def test_any_number_of_sources_is_mixed(spark):
@@ -40,7 +43,9 @@ def test_any_number_of_sources_is_mixed(spark):
     assert mix_sources(docs, block=1).where("epoch = 0").count() == 10_500
 
 
-def test_every_document_is_mixed(spark):
+@pytest.mark.parametrize("frame", (6, mixing.FRAME))
+def test_every_document_is_mixed(spark, monkeypatch, frame):
+    monkeypatch.setattr(mixing, "FRAME", frame)
     rows = [(i, "abc"[i % 3] if i % 50 else None, f"t{i}", 1) for i in range(900)] + [(1, "b", "t1", 1), (None, "c", None, 1)]
     rows += [(i, "big", "x", 2) for i in range(2000, 6000)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string, position int").drop("position")
