@@ -419,6 +419,20 @@ def set_promised_dates(spark: SparkSession, root: str, model_dir: str | None = N
     return model.transform(rows.where(F.col("purchase_date") >= before)).select("order_id", "promised_days")
 
 
+def quote_freight(spark: SparkSession, root: str, model_dir: str | None = None,
+                  before: str = "2018-05-01") -> DataFrame:
+    """Freight quotes for items purchased from ``before`` on, learned from earlier items."""
+    from marketlake.operators import freight_quotes
+    m = _m(spark, root)
+    stage = fresh_dir(spark, "parcels")
+    freight_quotes.parcel_features(m.fact_order_items, m.dim_product, m.dim_seller,
+                                   m.dim_customer).write.parquet(stage)
+    rows = spark.read.parquet(stage)
+    model = stored_model(freight_quotes.fit_quotes(rows, before), model_dir or fresh_dir(spark, "freight-model"))
+    return model.transform(rows.where(F.col("purchase_date") >= before)).select(
+        "order_id", "item_seq", "freight_quote")
+
+
 def forecast_category_demand(spark: SparkSession, root: str) -> DataFrame:
     """Items to expect per category in each of the last eight complete weeks."""
     m = _m(spark, root)
