@@ -390,6 +390,14 @@ def build_gold(spark: SparkSession, root: str) -> DataFrame:
     return gold(spark, parquet_tables(spark, f"{lake}/silver", ""), lake)
 
 
+def publish_open_orders(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Delivery days and scores of orders whose buyer stands in a crowd of ten or more."""
+    from marketlake.plans import open_data
+    m = _m(spark, root)
+    outcomes = open_data.order_outcomes(m.orders, m.buyers, m.canonical, m.reviews)
+    return open_data.publish_open_orders(outcomes, target or fresh_dir(spark, "open-data"))
+
+
 # Prediction ---------------------------------------------------------------
 def low_score_risk(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
     """Train on delivered orders purchased before 2018-05-01, store the model, score the rest."""
