@@ -62,8 +62,8 @@ def gold_reader(spark: SparkSession, root: str) -> TableReader:
     return parquet_tables(spark, f"{root.rstrip('/')}/gold", suffix="")
 
 
-def write_answers(spark: SparkSession, root: str) -> None:
-    """Compute the seven answers from the stored Gold facts and dimensions."""
+def write_answers(spark: SparkSession, root: str, only: Iterable[str] = ANSWERS) -> None:
+    """Compute the seven answers, or ``only`` some, from the stored Gold facts and dimensions."""
     g = gold_reader(spark, root)
     items, orders, pays, reviews = (g("fact_order_items"), g("fact_orders"),
                                     g("fact_payments"), g("fact_reviews"))
@@ -76,13 +76,17 @@ def write_answers(spark: SparkSession, root: str) -> None:
         "payment_method_trends": answers.payment_method_trends(pays),
         "review_score_by_category": answers.review_score_by_category(reviews, g(BRIDGE)),
     }
-    for name, df in results.items():
-        parquet_sink(df, table_dir(root, "gold", name))
+    for name in only:
+        parquet_sink(results[name], table_dir(root, "gold", name))
 
 
-def write_dimensions_and_bridge(spark: SparkSession, m: Marketplace, root: str) -> None:
+def write_dimensions_and_bridge(spark: SparkSession, m: Marketplace, root: str,
+                                only: Iterable[str] = DIMENSIONS + (BRIDGE,)) -> None:
     for name in DIMENSIONS:
-        parquet_sink(getattr(m, name), table_dir(root, "gold", name))
+        if name in only:
+            parquet_sink(getattr(m, name), table_dir(root, "gold", name))
+    if BRIDGE not in only:
+        return
     g = gold_reader(spark, root)
     parquet_sink(cleaning.dedup_exact(
         g("fact_order_items").select("order_id", "product_id")
