@@ -10,7 +10,8 @@ the mix.
 
 Every document appears at least once. The mix ends when the source that is
 slowest to run through has appeared whole; sources that finish sooner start
-again, with a higher ``epoch``. Defined results: a NULL source is a source of its
+again, with a higher ``epoch``. The documents are read more than once, so store them first
+if reading them again could give other rows. Defined results: a NULL source is a source of its
 own, repeated rows are separate documents, an empty table gives an empty mix.
 """
 
@@ -86,25 +87,33 @@ def _slots(spark: SparkSession, names: list[str], plan: list[tuple]) -> DataFram
             .mapInPandas(run, "source string, half long, slot long"))
 
 
-def _numbered(docs: DataFrame, by: str, total: int) -> DataFrame:
+def _keyed(docs: DataFrame, by: str) -> DataFrame:
+    """``doc`` (the whole row), its ``source``, and hashes that only equal rows share: ``order`` and ``same``."""
+    whole = F.xxhash64(*[docs[name] for name, kind in docs.dtypes if "map<" not in kind])
+    same = F.xxhash64(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+    return packed(docs, F.coalesce(F.concat(F.lit("="), F.col(by).cast("string")), F.lit("")).alias("source"),
+                  F.xxhash64("doc_id", text_key()).alias("order"), whole.alias("whole"), same.alias("same"))
+
+
+def _numbered(rows: DataFrame, total: int) -> DataFrame:
     """Adds ``n``, the number of a document within its source, in hash order."""
     chunks = total // _CHUNK + 1
-    # Rows that tie are equal, so a lost task numbers them as before when it runs again.
-    whole = F.xxhash64(*[docs[name] for name, kind in docs.dtypes if "map<" not in kind])
-    rows = packed(docs, F.coalesce(F.concat(F.lit("="), F.col(by).cast("string")), F.lit("")).alias("source"),
-                  F.xxhash64("doc_id", text_key()).alias("order"), whole.alias("whole"))
     rows = rows.withColumn("chunk", F.pmod("order", F.lit(chunks)))
     before = Window.partitionBy("source").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     starts = rows.groupBy("source", "chunk").count().select(
         "source", "chunk", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
-    within = Window.partitionBy("source", "chunk").orderBy("order", "whole")
+    # Rows that tie are equal, so a lost task numbers them as before when it runs again.
+    within = Window.partitionBy("source", "chunk").orderBy("order", "whole", "same")
     return (rows.withColumn("n", F.row_number().over(within) - 1)
             .join(starts, ["source", "chunk"])
             .withColumn("n", F.col("n") + F.col("start")))
 
 
 def _placed(docs: DataFrame, weights: dict | None, by: str, temperature: float, block: int) -> DataFrame:
-    """``doc`` (the whole row), ``position`` and ``epoch``."""
+    """``doc`` (the whole row), ``position`` and ``epoch``.
+
+    Places are dealt out by the hashes of the rows alone; the texts are moved once, to meet them.
+    """
     sizes = {row[0]: row["count"] for row in docs.groupBy(by).count().collect()}
     if not sizes:
         return packed(docs, F.lit(0).cast("long").alias("position"), F.lit(0).cast("long").alias("epoch"))
@@ -123,12 +132,16 @@ def _placed(docs: DataFrame, weights: dict | None, by: str, temperature: float,
     last = F.floor((F.col("rows") - 1 - F.col("n")) / F.col("size"))
     # Written first, so that Spark knows its size and sends it to every task only if it is small.
     slots = stored(_slots(spark, names, plan), "slots")
-    return (_numbered(docs, by, sum(sizes.values())).join(totals, "source")
-            .withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), last)))
-            .withColumn("row", row).withColumn("half", F.floor(F.col("row") / half))
-            .join(slots, ["source", "half"])
-            .withColumn("position", F.col("slot") * half + F.col("row") % half)
-            .select("doc", "position", "epoch"))
+    rows = _keyed(docs, by)
+    placed = (_numbered(rows.drop("doc"), sum(sizes.values())).join(totals, "source")
+              .withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+              .withColumn("row", row).withColumn("half", F.floor(F.col("row") / half))
+              .join(slots, ["source", "half"])
+              .withColumn("position", F.col("slot") * half + F.col("row") % half)
+              .select("order", "same", "position", "epoch"))
+    # Equal rows are told apart by their places only, so one of them serves for all.
+    return (rows.select("doc", "order", "same").dropDuplicates(["order", "same"])
+            .join(placed, ["order", "same"]).select("doc", "position", "epoch"))
 
 
 def mix_sources(docs: DataFrame, weights: dict | None = None, by: str = "source",

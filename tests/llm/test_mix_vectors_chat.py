@@ -62,6 +62,18 @@ def test_every_document_is_mixed(spark, monkeypatch, frame):
     assert mix_sources(docs.where("false")).count() == 0
 
 
+def test_texts_are_moved_once_to_their_place_and_once_into_order(spark):
+    rows = [(i, "abc"[i % 3], f"t{i}", {"k": i % 2}) for i in range(300)] + [(7, "b", "t7", {"k": 5})] * 3
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, more map<string,int>")
+    mixed = in_mixed_order(docs)
+    plan = mixed._jdf.queryExecution().executedPlan().toString().splitlines()
+    moved = [line for line, below in zip(plan, plan[1:]) if " Exchange " in line and "doc#" in below]
+    assert len(moved) == 2
+    once = mix_sources(docs).where("epoch = 0").collect()
+    assert Counter((r.doc_id, r.source, r.text, r.more["k"]) for r in once) == Counter(
+        (i, s, t, m["k"]) for i, s, t, m in rows)
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(0)
     centres = rng.normal(size=(30, 16))
