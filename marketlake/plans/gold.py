@@ -82,6 +82,11 @@ def write_answers(spark: SparkSession, root: str, only: Iterable[str] = ANSWERS)
 
 def write_dimensions_and_bridge(spark: SparkSession, m: Marketplace, root: str,
                                 only: Iterable[str] = DIMENSIONS + (BRIDGE,)) -> None:
+    if "dim_customer" in only or "dim_seller" in only:
+        # Both look up places in the centroids, which are worked out once, from all points.
+        centroids = table_dir(root, "_staging", "zip_centroids")
+        parquet_sink(m.centroids, centroids)
+        m.centroids = spark.read.parquet(centroids)
     for name in DIMENSIONS:
         if name in only:
             parquet_sink(getattr(m, name), table_dir(root, "gold", name))

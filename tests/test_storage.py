@@ -7,10 +7,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from marketlake.model import Marketplace
+from marketlake.plans.gold import write_dimensions_and_bridge
 from marketlake.sources.catalog import register_tables, sql_query
 from marketlake.sources.csv import csv_scan, csv_sink
 from marketlake.sources.files import source_manifest
 from marketlake.sources.parquet import parquet_scan, parquet_sink
+from tests.tables import make, reader
 
 # Made-up review texts exercising CSV quoting.
 COMMENTS = ['ótimo, "recomendo"\nchegou', "linha\r\noutra", "  espaços  ", "", None, "😀 emoji"]
@@ -75,3 +78,17 @@ def test_parquet_scan_prunes_partitions_and_columns(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(m" in plan
     assert "ReadSchema: struct<id:int>" in plan
     assert os.path.isdir(tmp_path / "t" / "m=2018-01-01")
+
+
+def test_stored_ids_take_half_their_length(spark, tmp_path):
+    parquet_sink(spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("order_id")).coalesce(1), str(tmp_path / "t"))
+    assert sum(f.stat().st_size for f in (tmp_path / "t").glob("part-*")) < 20_000 * 32 * 0.6
+
+
+def test_centroids_are_worked_out_once_for_both_dimensions(spark, tmp_path):
+    market = Marketplace(reader(make(spark, sellers=[("s1", "01001", "x", "sp")],
+                                     geolocation=[("01001", -23.0, -46.0, "x", "sp")])))
+    write_dimensions_and_bridge(spark, market, str(tmp_path), only=["dim_seller"])
+    assert spark.read.parquet(f"{tmp_path}/gold/dim_seller").first().lat == -23.0
+    plan = market.dim_customer._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan parquet [zip_code" in plan and "avg(" not in plan
