@@ -147,7 +147,8 @@ def find_personal_data(docs: DataFrame, generalise: float = 0.9, remove: float =
     holders = (docs.select(F.col("doc_id").alias("_id"), text_key().alias("_key"), F.explode(_words(text)).alias("word"))
                .join(F.broadcast(common), "word", "left_anti").join(revealing, "word", "left_semi")
                .select("_id", "_key").distinct())
-    told = docs.join(holders, docs["doc_id"].eqNullSafe(F.col("_id")) & (text_key() == F.col("_key")), "left_semi")
+    told = docs.select("doc_id", "text").join(
+        holders, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key")), "left_semi")
     terms = (_occurrences(told).join(revealing, "word").groupBy("doc_id", "key")
              .agg(F.sort_array(F.collect_set(term)).alias("terms"))
              .toDF("_id", "_key", "terms"))
