@@ -6,9 +6,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from marketlake.operators import answers
 from marketlake.plans.bronze import land_bronze
 from marketlake.plans.current_orders import merge_orders, read_current
-from marketlake.plans.gold import build_gold, gold_reader
+from marketlake.plans.gold import build_gold, gold_reader, write_answers
 from marketlake.plans.medallion import run_medallion
 from marketlake.plans.refresh import months_touched, refresh_months
 from marketlake.plans.silver import build_silver
@@ -118,3 +119,33 @@ def test_land_bronze_reports_files_and_corrupt_rows(spark, tmp_path):
            for r in land_bronze(spark, raw, root).collect()}
     assert got["order_items"] == (2, 6, 1)
     assert got["shop_orders"] == (1, 3, 0)
+
+
+def test_stored_answers_equal_those_from_the_items(spark, tmp_path):
+    root = str(tmp_path / "lake")
+    tables = make(
+        spark,
+        shop_orders=[order("o1"), order("o2", status="canceled"), order("o3"), order("o4", purchased="2018-02-02 00:00:00")],
+        order_items=[item("o1", 1), item("o1", 2, seller="s2", product="p2"), item("o2", 1), item("o4", 1, product="p9")],
+        order_payments=[payment("o1", 1, 11.0)], order_reviews=[review("r1", "o1", 5)], buyers=[buyer("c1")],
+        sellers=[("s1", "1001", "x", "sp")], geolocation=[("01001", -23.5, -46.6, "x", "SP")],
+        products=[("p1", "x", 1, 1, 1, 1, 1, 1, 1), ("p2", "x", 1, 1, 1, 1, 1, 1, 1)], category_names=[("x", "ex")])
+    build_silver(spark, reader(tables), root)
+    build_gold(spark, parquet_tables(spark, f"{root}/silver", ""), root)
+    g = gold_reader(spark, root)
+    items = g("fact_order_items")
+    for name, want in {"monthly_revenue": answers.monthly_revenue(items),
+                       "revenue_by_category": answers.revenue_by_category(items, g("dim_product")),
+                       "top_sellers": answers.top_sellers(items, g("dim_seller")),
+                       "sales_by_state": answers.sales_by_state(items, g("dim_customer"))}.items():
+        assert g(name).dtypes == want.dtypes, name
+        assert sorted(map(str, g(name).collect())) == sorted(map(str, want.collect())), name
+    assert g("monthly_revenue").count() == 2
+
+
+def test_monthly_revenue_needs_only_the_order_fact(spark, tmp_path):
+    (spark.sql("SELECT 'delivered' AS status, 2L AS item_count, 20.00BD AS revenue, 1.00BD AS freight, "
+               "DATE'2018-01-01' AS purchase_month")
+     .write.parquet(f"{tmp_path}/gold/fact_orders"))
+    write_answers(spark, str(tmp_path), only=["monthly_revenue"])
+    assert gold_reader(spark, str(tmp_path))("monthly_revenue").first().item_count == 2

@@ -12,7 +12,7 @@ from marketlake import jobs
 from marketlake.model import Marketplace
 from marketlake.operators import answers
 from marketlake.plans.gold import build_gold, gold_reader
-from marketlake.plans.silver import build_silver
+from marketlake.plans.silver import build_silver, stage_table
 from marketlake.sources.tables import parquet_tables
 
 # Jobs that store data while being built; their plans are checked elsewhere.
@@ -54,3 +54,17 @@ def test_gold_month_filter_prunes_partitions(spark, data_dir, tmp_path):
                      .select("order_id", "price"))
     assert "PartitionFilters: [isnotnull(purchase_month" in plan
     assert "ReadSchema: struct<order_id:string,price:decimal(12,2)>" in plan
+
+
+@pytest.mark.parametrize("table, shuffles", [("shop_orders", 1), ("buyers", 1), ("order_items", 2), ("order_reviews", 2)])
+def test_silver_shuffles_the_rows_of_a_table_once(spark, data_dir, table, shuffles):
+    orders = spark.read.parquet(f"{data_dir}/sf0.001/shop_orders.parquet").select("order_id")
+    rows = spark.read.parquet(f"{data_dir}/sf0.001/{table}.parquet")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, -1)  # as where there are too many orders to broadcast
+    try:
+        plan = plan_text(stage_table(rows, table, orders))
+    finally:
+        spark.conf.set(limit, before)
+    assert plan.count("Exchange hashpartitioning") == shuffles  # the second one moves the order ids
