@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlake import jobs
 from marketlake.model import Marketplace
-from marketlake.operators import answers
+from marketlake.operators import answers, quality
 from marketlake.plans.gold import build_gold, gold_reader
 from marketlake.plans.silver import build_silver, stage_table
 from marketlake.sources.tables import parquet_tables
@@ -68,3 +68,17 @@ def test_silver_shuffles_the_rows_of_a_table_once(spark, data_dir, table, shuffl
     finally:
         spark.conf.set(limit, before)
     assert plan.count("Exchange hashpartitioning") == shuffles  # the second one moves the order ids
+
+
+def test_only_rows_without_a_parent_are_compared_whole(spark, data_dir):
+    items, products = (spark.read.parquet(f"{data_dir}/sf0.001/{t}.parquet") for t in ("order_items", "products"))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, -1)  # as where there are too many products to broadcast
+    try:
+        found = quality.orphans(items, products, F.col("product_id"), F.col("product_id"), "items_products")
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    copies_dropped = re.search(r"Aggregate \[.*item_seq#", plan)
+    assert copies_dropped.start() < plan.index("Join LeftAnti")  # a plan lists its last step first
